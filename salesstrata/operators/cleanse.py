@@ -82,14 +82,17 @@ def fill_missing_cost(c: Column | str) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
-def validity_end(raw_key: str, start: Column | str, tiebreak: str) -> Column:
+def validity_end(raw_key: str, start: Column | str, tiebreak: Sequence[str]) -> Column:
     """End of a version: the next version's start minus one day, NULL for the last.
 
     Versions are the rows sharing the full raw key (NULL keys form one group),
-    ordered by start with NULL first; ``tiebreak`` orders rows with equal starts.
+    ordered by start with NULL first; ``tiebreak`` columns order rows with
+    equal starts, so reruns derive the same ends.
     """
     s = F.col(start) if isinstance(start, str) else start
-    w = Window.partitionBy(raw_key).orderBy(s.asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
+    w = Window.partitionBy(raw_key).orderBy(
+        s.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]
+    )
     return F.date_sub(F.lead(s).over(w), 1)
 
 

@@ -34,7 +34,7 @@ REASON_NOT_INTEGER = "not_integer"
 
 def _text() -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:

@@ -121,7 +121,9 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
         F.col("__bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return dense_keys(rows, [F.col("customer_id").asc_nulls_first()], "customer_key")
+    # Ties on customer_id are broken on the remaining columns, so a rebuild
+    # from the same silver rows hands out the same keys.
+    return dense_keys(rows, [F.col(c).asc_nulls_first() for c in rows.columns], "customer_key")
 
 
 def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
@@ -149,11 +151,12 @@ def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return dense_keys(
-        rows,
-        [F.col("start_date").asc_nulls_first(), F.col("product_number").asc_nulls_first()],
-        "product_key",
-    )
+    # Order by start date, then product number; the remaining columns only
+    # break ties, so a rebuild from the same silver rows hands out the same keys.
+    order = ["start_date", "product_number"] + [
+        c for c in rows.columns if c not in ("start_date", "product_number")
+    ]
+    return dense_keys(rows, [F.col(c).asc_nulls_first() for c in order], "product_key")
 
 
 FACT_COLUMNS = (

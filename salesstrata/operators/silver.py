@@ -77,7 +77,7 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         fill_missing_cost("prd_cost").cast("int").alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         start.alias("prd_start_dt"),
-        validity_end("prd_key", start, "prd_id").alias("prd_end_dt"),
+        validity_end("prd_key", start, ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]).alias("prd_end_dt"),
         load_stamp(loaded_at),
     )
 
