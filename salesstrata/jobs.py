@@ -20,6 +20,8 @@ from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import silver as S
+from salesstrata.plans import warehouse as W
+from salesstrata.session import job_dir
 from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds
 
 
@@ -418,3 +420,18 @@ def upsert_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = D.cleansed_drop_lines(D.ingest_sales_drops(lines))
     merged = D.upsert_sales_corrections(target, source, D.first_deliveries(lines))
     return merged.drop(*D.ORIGIN_COLUMNS)
+
+
+# ---- loads -----------------------------------------------------------------
+
+
+def load_silver(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleanse the feed tables (the bronze rows) into a fresh warehouse's silver layer."""
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    return W.load_silver(spark, wh, as_of, bronze=read_feeds(spark, tables_dir))
+
+
+def publish_gold(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Publish gold into a fresh warehouse from silver built over the feed tables."""
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    return W.publish_gold(spark, wh, as_of, silver=silver_tables(spark, tables_dir, as_of))
