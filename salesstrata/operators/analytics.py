@@ -27,7 +27,7 @@ def _by_key(fact: DataFrame, key: str, *aggs: Column) -> DataFrame:
 
 def _attach(agg: DataFrame, dim: DataFrame, key: str, *attrs: str) -> DataFrame:
     """Left-join a per-key aggregate to dimension attributes (NULL key keeps NULLs)."""
-    d = broadcast_if_small(dim.select(F.col(key).alias("__dkey"), *attrs))
+    d = broadcast_if_small(dim.select(F.col(key).alias("__dkey"), *attrs), sized_by=dim)
     return agg.join(d, F.col(key) == F.col("__dkey"), "left").drop("__dkey")
 
 
@@ -207,8 +207,8 @@ def items_by_country(fact: DataFrame, cust: DataFrame) -> DataFrame:
 
 def revenue_by_country_category(fact: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per (customer country, product category)."""
-    p = broadcast_if_small(prod.select(F.col("product_key").alias("__pk"), "category"))
-    c = broadcast_if_small(cust.select(F.col("customer_key").alias("__ck"), "country"))
+    p = broadcast_if_small(prod.select(F.col("product_key").alias("__pk"), "category"), sized_by=prod)
+    c = broadcast_if_small(cust.select(F.col("customer_key").alias("__ck"), "country"), sized_by=cust)
     joined = fact.join(p, F.col("product_key") == F.col("__pk"), "left").join(
         c, F.col("customer_key") == F.col("__ck"), "left"
     )

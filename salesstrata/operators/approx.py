@@ -32,7 +32,7 @@ def approx_order_value_quantiles(
     fact: DataFrame, prod: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Median and 90th percentile line sales amount per category, exact line counts."""
-    p = broadcast_if_small(prod.select(F.col("product_key").alias("__pk"), "category"))
+    p = broadcast_if_small(prod.select(F.col("product_key").alias("__pk"), "category"), sized_by=prod)
     lines = fact.filter(F.col("sales_amount").isNotNull()).join(
         p, F.col("product_key") == F.col("__pk"), "left"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata.functions.expressions import decode_code, match_key
@@ -18,7 +18,7 @@ from salesstrata.operators.cleanse import (
     fill_missing_cost,
     split_product_key,
 )
-from salesstrata.session import shared_dir
+from salesstrata.session import job_dir
 
 # Largest row count of a table joined by broadcast.  Above it the join
 # shuffles both sides and adaptive execution splits skewed partitions.
@@ -29,13 +29,33 @@ BROADCAST_MAX_ROWS = 2_000_000
 _ROW_BITS = 33
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record a known exact row count on a DataFrame object for later size checks."""
+    df._known_rows = rows
+    return df
 
-    The count is exact, so the broadcast side's size is checked, not assumed.
-    Callers pass materialised or small tables, for which the count is cheap.
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting at most ``max_rows + 1``."""
+    known = getattr(df, "_known_rows", None)
+    if known is None:
+        known = df.limit(max_rows + 1).count()
+        df._known_rows = known if known <= max_rows else None
+        return known <= max_rows
+    return known <= max_rows
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The size is checked, not assumed: an exact (capped) count, or the known
+    count of ``sized_by`` when ``df`` is a projection of it.  Callers pass
+    materialised or small tables, for which the check is cheap.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    base = sized_by if sized_by is not None else df
+    return F.broadcast(df) if row_count_at_most(base, max_rows) else df
 
 
 def dense_keys(
@@ -44,38 +64,48 @@ def dense_keys(
     """Prepend ``name``: 1..N without gaps in the global ``order``.
 
     Rows tied on ``order`` take consecutive keys in any order.  The rows are
-    range-partitioned on the order and sorted within each partition; a
-    reliable checkpoint fixes that layout (range bounds are sampled, so a
-    second evaluation could move rows).  Each partition's row count, a table
-    of one row per partition, gives its key offset, which is broadcast back.
-    No step gathers the rows in one task.
+    range-partitioned on the order, sorted within each partition and tagged
+    with ``monotonically_increasing_id`` (partition index in the high bits,
+    position in the low bits), then written once to the shared folder: range
+    bounds are sampled, so the layout must be fixed before it is counted.
+    The per-partition row counts, one row per partition, are collected and
+    turned into key offsets inlined in the plan.  No step gathers the rows
+    in one task, and no step reads them twice before the write.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
+    path = job_dir(spark, f"keys-{name}")
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(path)
     )
+    laid_out = spark.read.parquet(path)
     part = F.shiftright(F.col("__rid"), _ROW_BITS)
-    counts = laid_out.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
+    counts = dict(
+        laid_out.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
+    offsets: dict[int, int] = {}
+    running = 0
+    for p in sorted(counts):
+        offsets[p] = running
+        running += counts[p]
+    offset = F.lit(0)
+    if offsets:
+        offset = F.element_at(
+            F.create_map(
+                *[x for p, o in offsets.items() for x in (F.lit(p).cast("bigint"), F.lit(o).cast("bigint"))]
+            ),
+            part,
+        )
     position = F.col("__rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = laid_out.join(F.broadcast(offsets), part == F.col("__part"))
-    return numbered.select(
-        (F.col("__offset") + position + F.lit(1)).cast("bigint").alias(name),
+    keyed = laid_out.select(
+        (offset + position + F.lit(1)).cast("bigint").alias(name),
         *[F.col(c) for c in df.columns],
     )
+    return remember_rows(keyed, running)
 
 
 def reconcile_gender_expr(crm: Column | str, erp: Column | str) -> Column:
@@ -180,9 +210,11 @@ def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
     carry a large share of the lines, and all unmatched lines share NULL).
     """
     p = broadcast_if_small(
-        prod.select(match_key("product_number").alias("__pnum"), F.col("product_key"))
+        prod.select(match_key("product_number").alias("__pnum"), F.col("product_key")), sized_by=prod
+    )
+    c = broadcast_if_small(
+        cust.select(F.col("customer_id").alias("__cid"), F.col("customer_key")), sized_by=cust
     )
-    c = broadcast_if_small(cust.select(F.col("customer_id").alias("__cid"), F.col("customer_key")))
     s = sales.select("*", match_key("sls_prd_key").alias("__skey"))
     joined = s.join(p, F.col("__skey") == F.col("__pnum"), "left").join(
         c, F.col("sls_cust_id") == F.col("__cid"), "left"

@@ -99,7 +99,8 @@ def customer_report(
             "first_name",
             "last_name",
             "birthdate",
-        )
+        ),
+        sized_by=cust,
     )
     rows = per_customer.join(d, F.col("customer_key") == F.col("__ck"), "left")
     name = (
@@ -207,7 +208,7 @@ def product_report(
     """
     today = as_date(as_of)
     keys = broadcast_if_small(
-        prod.select(match_key("product_number").alias("__pnum"), F.col("product_key"))
+        prod.select(match_key("product_number").alias("__pnum"), F.col("product_key")), sized_by=prod
     )
     lines = sales.filter(F.col("sls_order_dt").isNotNull()).select(
         "sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity",
@@ -226,7 +227,8 @@ def product_report(
         prod.select(
             F.col("product_key").alias("__pk"), "product_number", "product_name",
             "category", "subcategory", "cost",
-        )
+        ),
+        sized_by=prod,
     )
     rows = per_product.join(d, F.col("product_key") == F.col("__pk"), "left")
     lifespan = month_diff("__first", "last_sale_date")

@@ -43,11 +43,13 @@ def feed_schema(name: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, directory: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read one Parquet table ``<directory>/<name>.parquet``, conformed to ``schema``."""
-    df = spark.read.parquet(f"{directory.rstrip('/')}/{name}.parquet")
-    if schema is not None:
-        df = df.to(T._parse_datatype_string(schema))
-    return df
+    """Read one Parquet table ``<directory>/<name>.parquet`` under ``schema``.
+
+    A given schema is handed to the reader, so no footer is read to infer it
+    and only the selected columns are ever scanned.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{directory.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, directory: str, name: str) -> DataFrame:
