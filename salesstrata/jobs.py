@@ -241,6 +241,12 @@ def least_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.least_active_customers(g.fact, g.customers)
 
 
+def gross_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = silver_tables(spark, tables_dir)
+    versioned = G.sales_with_product_version(s["crm_sales_details"], s["crm_prd_info"], ("sls_quantity",))
+    return A.gross_margin_by_category(versioned, s["erp_px_cat_g1v2"])
+
+
 # ---- reports ---------------------------------------------------------------
 
 
@@ -276,6 +282,14 @@ def product_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     return R.product_report(s["crm_sales_details"], prod, as_of)
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.customer_cohort_retention(gold_tables(spark, tables_dir).fact)
+
+
+def order_basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.order_basket_sizes(silver_sales(spark, tables_dir))
+
+
 # ---- quality ---------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstrata import DEFAULT_AS_OF
-from salesstrata.functions.expressions import iavg, idiv, percent_text, year_diff
+from salesstrata.functions.expressions import iavg, idiv, match_key, percent_text, year_diff
 from salesstrata.operators.cleanse import as_date
 from salesstrata.operators.gold import broadcast_if_small
 
@@ -384,3 +384,28 @@ def least_active_customers(fact: DataFrame, cust: DataFrame, n: int = 3) -> Data
         .orderBy(F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first())
         .limit(n)
     )
+
+
+def gross_margin_by_category(versioned_sales: DataFrame, cat: DataFrame) -> DataFrame:
+    """Revenue, cost and gross margin per category at the version valid on each order date.
+
+    ``versioned_sales`` are cleansed sales lines with the matched version's
+    ``cat_id`` and ``prd_cost`` (see ``gold.sales_with_product_version``) and
+    ``sls_quantity``; ``cat`` is the category table.  Cost is quantity times
+    the version's cost; the margin counts lines where both sales and cost are
+    known.  Lines without a valid version fall in the NULL category.
+    """
+    cats = broadcast_if_small(
+        cat.select(match_key("id").alias("__ckey"), F.col("cat").alias("category"))
+    )
+    cost = F.col("sls_quantity").cast("bigint") * F.col("prd_cost").cast("bigint")
+    lines = versioned_sales.select(
+        match_key("cat_id").alias("__vkey"), "sls_sales", cost.alias("__cost")
+    ).join(cats, F.col("__vkey") == F.col("__ckey"), "left")
+    margin = F.when(F.col("__cost").isNotNull(), F.col("sls_sales") - F.col("__cost"))
+    return lines.groupBy("category").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("sls_sales").cast("bigint").alias("total_revenue"),
+        F.sum("__cost").cast("bigint").alias("total_cost"),
+        F.sum(margin).cast("bigint").alias("gross_margin"),
+    )

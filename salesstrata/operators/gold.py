@@ -281,11 +281,14 @@ def locations_without_customer(loc: DataFrame, cust: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_product_version(sales: DataFrame, prod: DataFrame) -> DataFrame:
+def sales_with_product_version(
+    sales: DataFrame, prod: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Each sales line with the product version valid on its order date.
 
     An equi-join on the product number plus a range condition on the
     validity dates; lines without a dated match keep one row of NULLs.
+    ``extra`` names further sales columns to carry along.
     """
     versions = broadcast_if_small(
         prod.select(
@@ -298,7 +301,7 @@ def sales_with_product_version(sales: DataFrame, prod: DataFrame) -> DataFrame:
         )
     )
     s = sales.select(
-        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
         match_key("sls_prd_key").alias("__skey"),
     )
     cond = (
@@ -307,7 +310,7 @@ def sales_with_product_version(sales: DataFrame, prod: DataFrame) -> DataFrame:
         & (F.col("__end").isNull() | (F.col("sls_order_dt") <= F.col("__end")))
     )
     return s.join(versions, cond, "left").select(
-        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "cat_id", "prd_cost"
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", *extra, "prd_id", "cat_id", "prd_cost"
     )
 
 

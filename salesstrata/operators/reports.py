@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstrata import DEFAULT_AS_OF
@@ -257,3 +257,51 @@ def product_report(
         .cast("bigint")
         .alias("avg_monthly_revenue"),
     )
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Monthly cohort retention of ordering customers.
+
+    A customer's cohort is the month of their first dated order.  For each
+    (cohort month, months since) pair: active customers (who ordered in that
+    month), the cohort's size, and the active share.  Lines are first reduced
+    to one row per (customer, month), so the cohort window sees at most one
+    row per month a customer ordered in.
+    """
+    months = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+    by_customer = Window.partitionBy("customer_key")
+    tagged = months.select(
+        "customer_key", "order_month", F.min("order_month").over(by_customer).alias("cohort_month")
+    )
+    active = tagged.groupBy(
+        "cohort_month", month_diff("cohort_month", "order_month").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(sizes)
+    return active.select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        size.alias("cohort_size"),
+        (F.col("active_customers") / size).alias("retention_rate"),
+    )
+
+
+def order_basket_sizes(sales: DataFrame) -> DataFrame:
+    """How many orders hold each number of distinct products.
+
+    Products are the non-NULL product numbers of cleansed sales lines,
+    compared ignoring case and trailing spaces; lines without an order number
+    are left out.  The distinct count is reduced per (order, product) before
+    the per-order shuffle, so a hot order costs one row per product.
+    """
+    per_order = (
+        sales.filter(F.col("sls_ord_num").isNotNull())
+        .groupBy("sls_ord_num")
+        .agg(F.count_distinct(match_key("sls_prd_key")).alias("basket_size"))
+    )
+    return per_order.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
