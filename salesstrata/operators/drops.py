@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata.operators.cleanse import parse_int_date
+from salesstrata.operators.gold import broadcast_if_small
 from salesstrata.operators.silver import SALES_COLUMNS, cleansed_sales_columns
 
 # Field types of a drop line, in the sales feed's column order.
@@ -50,10 +51,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def first_delivery_lines(lines: DataFrame) -> DataFrame:
     """Data lines of each file's first delivery; later deliveries are ignored.
 
-    The deliveries table has one row per file, far fewer than lines; the
-    semi-join keeps lines whose (file_name, file_time) is a first delivery.
+    The deliveries table has one row per file, far fewer than lines; after
+    a size check it is broadcast, so the lines are filtered where they are
+    read and never shuffled for this step.
     """
-    firsts = first_deliveries(lines)
+    firsts = broadcast_if_small(first_deliveries(lines))
     return data_lines(lines).join(firsts, ["file_name", "file_time"], "left_semi")
 
 
@@ -166,7 +168,9 @@ def upsert_sales_corrections(target: DataFrame, source: DataFrame, deliveries: D
     cols = [*SALES_COLUMNS, *ORIGIN_COLUMNS]
     keys = ["sls_ord_num", "sls_prd_key"]
     keyed = F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()
-    src = source.join(deliveries.select("file_name", "file_time"), "file_name", "left")
+    src = source.join(
+        broadcast_if_small(deliveries.select("file_name", "file_time")), "file_name", "left"
+    )
     src_keyed = src.filter(keyed)
     latest = src_keyed.groupBy(*keys).agg(
         F.max(F.struct("file_time", "file_name")).alias("__latest")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesstrata import DEFAULT_AS_OF
 from salesstrata.functions.expressions import decode_code, strip_spaces
+from salesstrata.operators.windows import lead_by_key
 from salesstrata.operators.cleanse import (
     ERP_GENDER_CODES,
     GENDER_CODES,
@@ -30,7 +31,6 @@ from salesstrata.operators.cleanse import (
     split_product_key,
     strip_id_prefix,
     strip_id_separator,
-    validity_end,
 )
 
 SILVER_TABLES = (
@@ -66,18 +66,43 @@ def silver_customers(cust: DataFrame, loaded_at: dt.datetime | None = None) -> D
 
 
 def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Product versions with split key, filled cost, decoded line and derived validity."""
+    """Product versions with split key, filled cost, decoded line and derived validity.
+
+    A version ends the day before the next version of the same raw key
+    starts.  That look-ahead runs with ``lead_by_key``, which stays balanced
+    even when one raw key (or the NULL key) holds a large share of the rows.
+    """
     cat_id, product_number = split_product_key("prd_key")
-    start = F.col("prd_start_dt").cast("date")
-    return prd.select(
+    staged = prd.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
+        F.col("prd_key").alias("__raw_key"),
         cat_id.alias("cat_id"),
         product_number.alias("prd_key"),
         F.col("prd_nm"),
         fill_missing_cost("prd_cost").cast("int").alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
-        start.alias("prd_start_dt"),
-        validity_end("prd_key", start, ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]).alias("prd_end_dt"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        # Raw values that only break ties between versions starting the same day.
+        F.col("prd_cost").alias("__raw_cost"),
+        F.col("prd_line").alias("__raw_line"),
+        F.col("prd_end_dt").alias("__raw_end"),
+    )
+    ordered = lead_by_key(
+        staged,
+        "__raw_key",
+        ["prd_start_dt", "prd_id", "prd_nm", "__raw_cost", "__raw_line", "__raw_end"],
+        "prd_start_dt",
+        "__next_start",
+    )
+    return ordered.select(
+        "prd_id",
+        "cat_id",
+        "prd_key",
+        "prd_nm",
+        "prd_cost",
+        "prd_line",
+        "prd_start_dt",
+        F.date_sub(F.col("__next_start"), 1).alias("prd_end_dt"),
         load_stamp(loaded_at),
     )
 

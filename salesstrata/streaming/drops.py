@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from salesstrata.operators import drops as D
+from salesstrata.operators.gold import broadcast_if_small
 from salesstrata.operators.silver import SALES_COLUMNS, cleansed_sales_columns
 from salesstrata.sources.feeds import DROP_LINES_SCHEMA
 
@@ -118,6 +119,7 @@ def process_batch(store: DropStore, lines: DataFrame, batch_id: int, fail_before
             .groupBy("file_name")
             .agg(F.min("file_time").alias("file_time"))
         )
+        accepted = broadcast_if_small(accepted)
         parsed = D.parsed_lines(
             D.data_lines(lines.join(accepted, ["file_name", "file_time"], "left_semi"))
         ).persist()
