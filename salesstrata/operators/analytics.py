@@ -114,8 +114,10 @@ def dimension_counts(prod: DataFrame, cust: DataFrame) -> DataFrame:
     )
 
 
-def ordering_customers(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.count("customer_key").alias("total_customers_placed_order"))
+def ordering_customers(fact: DataFrame, distinct: bool = False) -> DataFrame:
+    """Fact lines with a known customer, as the source counts; ``distinct`` counts customers."""
+    measure = F.count_distinct("customer_key") if distinct else F.count("customer_key")
+    return fact.agg(measure.alias("total_customers_placed_order"))
 
 
 # Labels of the KPI summary, in report order.

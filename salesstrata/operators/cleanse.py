@@ -82,6 +82,22 @@ def fill_missing_cost(c: Column | str) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
+def derive_validity_end(
+    df: DataFrame, raw_key: str, start: str, tiebreak: Sequence[str], out: str = "prd_end_dt"
+) -> DataFrame:
+    """Add ``out``: the next version's ``start`` minus one day, NULL for the last.
+
+    Versions are the rows sharing the full ``raw_key`` (NULL keys form one
+    group), ordered by ``start`` with NULL first, then by ``tiebreak``.  The
+    look-ahead is ``windows.lead_by_key``, balanced even for a hot key.
+    """
+    from salesstrata.operators.windows import lead_by_key
+
+    nxt = f"__next_{out}"
+    ordered = lead_by_key(df, raw_key, [start, *tiebreak], start, nxt)
+    return ordered.withColumn(out, F.date_sub(F.col(nxt), 1)).drop(nxt)
+
+
 def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 

@@ -28,14 +28,20 @@ DROP_FIELD_TYPES = (
     ("sls_price", "int"),
 )
 FIELD_COUNT = len(DROP_FIELD_TYPES)
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Shape of a valid line: two text fields, then seven fields that are empty or
+# integers.  Anchored with ``\z``: ``$`` would also match before a trailing
+# carriage return.
+VALID_SHAPE = r"^[^,]*,[^,]*(,(-?[0-9]+)?){7}\z"
+# Integers of up to nine digits fit every column; longer ones need a range check.
+LONG_NUMBER = r"[0-9]{10}"
 REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
 
 
 def _text() -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col("line"), r"\r\z", "")
+    line = F.col("line")
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -59,29 +65,54 @@ def first_delivery_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).join(firsts, ["file_name", "file_time"], "left_semi")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields split, typed and validated.
+def _typed_fields(text: Column) -> list[Column]:
+    """The nine fields, empty as NULL, integers cast.
 
-    Adds ``__n`` (field count), ``__valid`` and the nine typed fields.
+    Only meaningful on valid lines, whose integer fields the shape check has
+    already confirmed as plain digits.
     """
-    fields = F.split(_text(), ",", -1)
+    fields = F.split(text, ",", -1)
     typed = []
-    checks = []
     for i, (name, kind) in enumerate(DROP_FIELD_TYPES):
         raw = F.get(fields, i)
         value = F.when(raw != "", raw)
-        if kind == "string":
-            typed.append(value.alias(name))
-        else:
-            cast = F.when(value.rlike(INTEGER_TEXT), value.try_cast(kind))
-            typed.append(cast.alias(name))
-            checks.append(value.isNull() | cast.isNotNull())
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    base = lines.select("*", F.size(fields).alias("__n"), *typed)
-    return base.select(
-        "*", ((F.col("__n") == FIELD_COUNT) & F.coalesce(ok, F.lit(False))).alias("__valid")
+        if kind != "string":
+            value = value.try_cast(kind)
+        typed.append(value.alias(name))
+    return typed
+
+
+def _fits_types(text: Column) -> Column:
+    """Every integer field of a well-shaped line fits its column type."""
+    fields = F.split(text, ",", -1)
+    ok = F.lit(True)
+    for i, (_, kind) in enumerate(DROP_FIELD_TYPES):
+        if kind != "string":
+            raw = F.get(fields, i)
+            ok = ok & ((raw == "") | raw.try_cast(kind).isNotNull())
+    return ok
+
+
+def valid_line(text: Column) -> Column:
+    """Exactly nine fields, fields 3-9 empty or integers that fit their types.
+
+    One anchored regular expression checks the shape; the per-field range
+    casts run only for the rare lines holding a number of ten or more digits.
+    """
+    return text.rlike(VALID_SHAPE) & (~text.rlike(LONG_NUMBER) | _fits_types(text))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields split, typed and validated.
+
+    Adds ``__n`` (field count), ``__valid`` and the nine typed fields.
+    """
+    text = _text()
+    return lines.select(
+        "*",
+        F.size(F.split(text, ",", -1)).alias("__n"),
+        *_typed_fields(text),
+        valid_line(text).alias("__valid"),
     )
 
 

@@ -255,30 +255,41 @@ def products_with_sales(raw_prod: DataFrame, raw_sales: DataFrame) -> DataFrame:
     return prod.join(keys, match_key(F.col("prd_key")) == F.col("__skey"), "left_semi")
 
 
-def products_without_category(raw_prod: DataFrame, cat: DataFrame) -> DataFrame:
+def _anti(left: DataFrame, keys: DataFrame, cond: Column, right: DataFrame, right_key: str,
+          null_aware: bool) -> DataFrame:
+    """Rows of ``left`` matching no key; with ``null_aware``, none if a key is NULL.
+
+    ``null_aware`` reproduces SQL ``NOT IN`` over a subquery, which returns
+    nothing once the subquery holds a NULL.  The NULL test reads at most one row.
+    """
+    out = left.join(keys, cond, "left_anti")
+    if null_aware and not right.filter(F.col(right_key).isNull()).limit(1).isEmpty():
+        return out.limit(0)
+    return out
+
+
+def products_without_category(raw_prod: DataFrame, cat: DataFrame, null_aware: bool = False) -> DataFrame:
     """Raw product versions whose derived category id is not in the category feed."""
     cat_id, _ = split_product_key("prd_key")
     prod = raw_prod.select(
         F.col("prd_id").cast("bigint").alias("prd_id"), F.col("prd_key"), cat_id.alias("cat_id")
     )
     keys = broadcast_if_small(_distinct_keys(cat, "id", "__ckey"))
-    return prod.join(keys, match_key(F.col("cat_id")) == F.col("__ckey"), "left_anti")
+    return _anti(prod, keys, match_key(F.col("cat_id")) == F.col("__ckey"), cat, "id", null_aware)
 
 
-def sales_without_product(sales: DataFrame, prod: DataFrame) -> DataFrame:
+def sales_without_product(sales: DataFrame, prod: DataFrame, null_aware: bool = False) -> DataFrame:
     """Cleansed sales lines whose product number matches no cleansed product version."""
     keys = broadcast_if_small(_distinct_keys(prod, "prd_key", "__pkey"))
-    return sales.join(keys, match_key(F.col("sls_prd_key")) == F.col("__pkey"), "left_anti").drop(
-        "dwh_create_date"
-    )
+    cond = match_key(F.col("sls_prd_key")) == F.col("__pkey")
+    return _anti(sales, keys, cond, prod, "prd_key", null_aware).drop("dwh_create_date")
 
 
-def locations_without_customer(loc: DataFrame, cust: DataFrame) -> DataFrame:
+def locations_without_customer(loc: DataFrame, cust: DataFrame, null_aware: bool = False) -> DataFrame:
     """Cleansed location rows whose id matches no cleansed customer key."""
     keys = _distinct_keys(cust, "cst_key", "__ckey")
-    return loc.join(keys, match_key(F.col("cid")) == F.col("__ckey"), "left_anti").select(
-        "cid", "cntry"
-    )
+    cond = match_key(F.col("cid")) == F.col("__ckey")
+    return _anti(loc, keys, cond, cust, "cst_key", null_aware).select("cid", "cntry")
 
 
 def sales_with_product_version(

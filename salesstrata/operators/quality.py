@@ -175,11 +175,12 @@ def check_natural_key_fanout(cust: DataFrame, prod: DataFrame) -> DataFrame:
     return c.unionByName(p)
 
 
-def check_fact_orphans(fact: DataFrame) -> DataFrame:
-    """Fact lines missing either dimension, flagged per side."""
+def check_fact_orphans(fact: DataFrame, products_only: bool = False) -> DataFrame:
+    """Fact lines missing either dimension (or only the product one), flagged per side."""
     mc = F.col("customer_key").isNull()
     mp = F.col("product_key").isNull()
-    return fact.filter(mc | mp).select("*", mc.alias("missing_customer"), mp.alias("missing_product"))
+    bad = mp if products_only else (mc | mp)
+    return fact.filter(bad).select("*", mc.alias("missing_customer"), mp.alias("missing_product"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -78,8 +78,14 @@ def customer_report(
     cust: DataFrame,
     as_of: str | dt.date = DEFAULT_AS_OF,
     name_sep: str = "",
+    unknown_age_label: str = AGE_GROUP_OTHER,
 ) -> DataFrame:
-    """One row per customer with a dated sale, plus one for all unmatched lines."""
+    """One row per customer with a dated sale, plus one for all unmatched lines.
+
+    ``name_sep`` puts a separator between first and last name (the source
+    uses none); ``unknown_age_label`` is the age group of customers without
+    a birth date (the source files them under the oldest group).
+    """
     today = as_date(as_of)
     per_customer = (
         fact.filter(F.col("order_date").isNotNull())
@@ -127,7 +133,7 @@ def customer_report(
         "customer_number",
         "customer_name",
         "age",
-        age_group(F.col("age")).alias("age_group"),
+        age_group(F.col("age"), unknown_age_label).alias("age_group"),
         spending_segment(F.col("lifespan"), F.col("total_sales")).alias("customer_segment"),
         "last_order_date",
         "recency",

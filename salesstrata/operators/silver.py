@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from salesstrata import DEFAULT_AS_OF
 from salesstrata.functions.expressions import decode_code, strip_spaces
-from salesstrata.operators.windows import lead_by_key
 from salesstrata.operators.cleanse import (
     ERP_GENDER_CODES,
     GENDER_CODES,
     MARITAL_CODES,
     PRODUCT_LINE_CODES,
     dedup_latest,
+    derive_validity_end,
     fill_missing_cost,
     normalize_country,
     null_future_dates,
@@ -69,7 +69,7 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
     """Product versions with split key, filled cost, decoded line and derived validity.
 
     A version ends the day before the next version of the same raw key
-    starts.  That look-ahead runs with ``lead_by_key``, which stays balanced
+    starts.  That look-ahead (``derive_validity_end``) stays balanced
     even when one raw key (or the NULL key) holds a large share of the rows.
     """
     cat_id, product_number = split_product_key("prd_key")
@@ -87,12 +87,12 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         F.col("prd_line").alias("__raw_line"),
         F.col("prd_end_dt").alias("__raw_end"),
     )
-    ordered = lead_by_key(
+    ordered = derive_validity_end(
         staged,
         "__raw_key",
-        ["prd_start_dt", "prd_id", "prd_nm", "__raw_cost", "__raw_line", "__raw_end"],
         "prd_start_dt",
-        "__next_start",
+        ["prd_id", "prd_nm", "__raw_cost", "__raw_line", "__raw_end"],
+        "__end",
     )
     return ordered.select(
         "prd_id",
@@ -102,7 +102,7 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         "prd_cost",
         "prd_line",
         "prd_start_dt",
-        F.date_sub(F.col("__next_start"), 1).alias("prd_end_dt"),
+        F.col("__end").alias("prd_end_dt"),
         load_stamp(loaded_at),
     )
 

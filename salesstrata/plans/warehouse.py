@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salesstrata import DEFAULT_AS_OF
@@ -56,6 +57,18 @@ def new_load_id(at: dt.datetime | None = None) -> str:
     return f"{at:%Y%m%dT%H%M%S%f}-{os.urandom(3).hex()}"
 
 
+def append_rows(df: DataFrame, path: str, schema: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``, binding columns by name.
+
+    Columns are matched to ``schema`` by name (never by position) and cast to
+    its types; a missing column fails the append before anything is written.
+    """
+    target = T._parse_datatype_string(schema)
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.mode(
+        "append"
+    ).parquet(path)
+
+
 class LoadError(RuntimeError):
     """A layer load failed; its tables were not committed."""
 
@@ -103,9 +116,8 @@ class Warehouse:
 
     def commit(self, layer: str, load_id: str, batch: Batch) -> None:
         row = [(layer, load_id, batch.batch_id, _now())]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+        append_rows(self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
+                    COMMIT_SCHEMA)
 
     # ---- tables ------------------------------------------------------------
 
@@ -140,16 +152,14 @@ class Warehouse:
 
     def append_audit(self, rows: list[tuple]) -> None:
         if rows:
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.root}/_audit"
-            )
+            append_rows(self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), f"{self.root}/_audit",
+                        AUDIT_SCHEMA)
 
     def close_batch(self, batch: Batch, status: str) -> None:
         ended = _now()
         row = [(batch.batch_id, batch.started_at, ended, (ended - batch.started_at).total_seconds(), status)]
-        self.spark.createDataFrame(row, BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_batches"
-        )
+        append_rows(self.spark.createDataFrame(row, BATCH_SCHEMA).coalesce(1), f"{self.root}/_batches",
+                    BATCH_SCHEMA)
 
 
 def _load_layer(
