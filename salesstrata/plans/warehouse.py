@@ -361,3 +361,23 @@ def table_profile(wh: Warehouse) -> DataFrame:
     if out is None:
         return wh.spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     return out
+
+
+def published_gold(wh: Warehouse) -> G.Gold:
+    """The newest committed gold tables, ready for the analytics and reports.
+
+    Row counts recorded by the load audit travel with the dimensions, so
+    size-checked broadcasts need no counting pass.
+    """
+    load_id = wh.current_load("gold")
+    if load_id is None:
+        raise LoadError(f"no committed gold load under {wh.root}")
+    counts = dict(
+        wh.audit()
+        .filter((F.col("load_id") == load_id) & F.col("error").isNull())
+        .select("table_name", "rows_written")
+        .collect()
+    )
+    cust = G.remember_rows(wh.read("gold", "dim_customers", load_id), counts["dim_customers"])
+    prod = G.remember_rows(wh.read("gold", "dim_products", load_id), counts["dim_products"])
+    return G.Gold(cust, prod, wh.read("gold", "fact_sales", load_id))
