@@ -6,7 +6,6 @@ dimensions' join rules: text keys match ignoring case and trailing spaces.
 
 from __future__ import annotations
 
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
