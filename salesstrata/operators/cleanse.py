@@ -101,13 +101,26 @@ def derive_validity_end(
 def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
-    Zero, NULL, any length but 8 and impossible calendar dates give NULL.
-    With ``strict`` an impossible 8-digit date raises instead, as a bulk load
-    would.
+    Zero, NULL, negatives, any length but 8 and impossible calendar dates
+    (month 13, April 31, February 29 of a common year) give NULL.  The date
+    is built arithmetically from year, month and day, which is several times
+    faster than parsing text; the arguments of ``make_date`` are clamped to
+    valid values, so no evaluation order can make it fail.  With ``strict``
+    an impossible 8-digit date raises instead, as a bulk load would.
     """
-    text = (F.col(c) if isinstance(c, str) else c).cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.length(text) == 8, parse)
+    d = F.col(c) if isinstance(c, str) else c
+    eight_digits = (d >= 10_000_000) & (d <= 99_999_999)
+    if strict:
+        return F.when(eight_digits, F.to_date(d.cast("string"), "yyyyMMdd"))
+    year = F.call_function("div", d, F.lit(10_000))
+    month = F.call_function("div", d, F.lit(100)) % 100
+    day = d % 100
+    safe_month = F.when(month.between(1, 12), month).otherwise(F.lit(1))
+    first = F.make_date(F.when(eight_digits, year).otherwise(F.lit(2000)), safe_month, F.lit(1))
+    last_day = F.dayofmonth(F.last_day(first))
+    valid = eight_digits & month.between(1, 12) & (day >= 1) & (day <= last_day)
+    safe_day = F.when(valid, day).otherwise(F.lit(1))
+    return F.when(valid, F.make_date(F.year(first), safe_month, safe_day))
 
 
 def repaired_sales(sales: str, quantity: str, price: str) -> Column:

@@ -41,7 +41,11 @@ AUDIT_SCHEMA = (
     "load_id string, layer string, table_name string, rows_written bigint, error string, "
     "started_at timestamp_ntz, seconds double, batch_id string, batch_started_at timestamp_ntz"
 )
-COMMIT_SCHEMA = "layer string, load_id string, batch_id string, committed_at timestamp_ntz"
+# ``tables`` lists the tables a commit publishes.
+COMMIT_SCHEMA = (
+    "layer string, load_id string, batch_id string, committed_at timestamp_ntz, tables array<string>"
+)
+MERGED_FILES_SCHEMA = "file_name string, file_time timestamp_ntz"
 BATCH_SCHEMA = (
     "batch_id string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds double, status string"
 )
@@ -104,18 +108,16 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self._read_or_empty(f"{self.root}/_commits", COMMIT_SCHEMA)
 
-    def current_load(self, layer: str) -> str | None:
-        """The newest committed load of a layer, or None."""
-        row = (
-            self.commits()
-            .filter(F.col("layer") == layer)
-            .agg(F.max_by("load_id", "committed_at").alias("load_id"))
-            .first()
-        )
+    def current_load(self, layer: str, table: str | None = None) -> str | None:
+        """The newest committed load of a layer (holding ``table``), or None."""
+        commits = self.commits().filter(F.col("layer") == layer)
+        if table is not None:
+            commits = commits.filter(F.array_contains("tables", table))
+        row = commits.agg(F.max_by("load_id", "committed_at").alias("load_id")).first()
         return row["load_id"] if row else None
 
-    def commit(self, layer: str, load_id: str, batch: Batch) -> None:
-        row = [(layer, load_id, batch.batch_id, _now())]
+    def commit(self, layer: str, load_id: str, batch: Batch, tables: list[str]) -> None:
+        row = [(layer, load_id, batch.batch_id, _now(), tables)]
         append_rows(self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
                     COMMIT_SCHEMA)
 
@@ -132,15 +134,20 @@ class Warehouse:
         return int(obs.get["rows"])
 
     def read(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
-        """A table of the newest committed load of its layer (or of ``load_id``)."""
-        load_id = load_id or self.current_load(layer)
+        """A table as of the newest commit that published it (or as of ``load_id``)."""
+        load_id = load_id or self.current_load(layer, table)
         if load_id is None:
-            raise LoadError(f"no committed {layer} load under {self.root}")
+            raise LoadError(f"no committed {layer}.{table} under {self.root}")
         return self.spark.read.parquet(self.table_path(layer, table, load_id))
 
-    def tables(self, layer: str, names, load_id: str | None = None) -> dict[str, DataFrame]:
-        load_id = load_id or self.current_load(layer)
-        return {n: self.read(layer, n, load_id) for n in names}
+    def read_or_empty(self, layer: str, table: str, schema: str) -> DataFrame:
+        """Like ``read``, but an empty table when no commit has published it yet."""
+        if self.current_load(layer, table) is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read(layer, table)
+
+    def tables(self, layer: str, names) -> dict[str, DataFrame]:
+        return {n: self.read(layer, n) for n in names}
 
     # ---- audit -------------------------------------------------------------
 
@@ -172,7 +179,8 @@ def _load_layer(
     """Write every table of a layer in order, audit each, commit only if all succeed.
 
     Builders run in order, so a later table may read an earlier one from
-    its written folder under the same ``load_id``.
+    its written folder under the same ``load_id``.  The commit publishes
+    exactly these tables; other tables of the layer stay as they are.
     """
     load_id = load_id or new_load_id()
     counts: dict[str, int] = {}
@@ -196,7 +204,7 @@ def _load_layer(
     wh.append_audit(audit)
     if failure is not None:
         raise LoadError(f"{layer} load failed on {audit[-1][2]}: {failure}") from failure
-    wh.commit(layer, load_id, batch)
+    wh.commit(layer, load_id, batch, list(builders))
     return counts
 
 
@@ -350,10 +358,10 @@ def table_profile(wh: Warehouse) -> DataFrame:
     layers = {"bronze": FEEDS, "silver": S.SILVER_TABLES, "gold": GOLD_TABLES}
     out = None
     for layer, names in layers.items():
-        load_id = wh.current_load(layer)
-        if load_id is None:
-            continue
         for name in names:
+            load_id = wh.current_load(layer, name)
+            if load_id is None:
+                continue
             counted = wh.read(layer, name, load_id).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
             )
@@ -381,3 +389,43 @@ def published_gold(wh: Warehouse) -> G.Gold:
     cust = G.remember_rows(wh.read("gold", "dim_customers", load_id), counts["dim_customers"])
     prod = G.remember_rows(wh.read("gold", "dim_products", load_id), counts["dim_products"])
     return G.Gold(cust, prod, wh.read("gold", "fact_sales", load_id))
+
+
+def merge_sales_corrections(
+    spark: SparkSession,
+    wh: Warehouse,
+    drop_lines: DataFrame,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Merge the valid lines of new drop files into the stored silver sales table.
+
+    Lines of first deliveries not merged before are cleansed and merged on
+    (order number, product key): the latest file's rows replace a key's
+    rows, other keys stay, lines without a full key are appended.  The new
+    sales table and the updated list of merged files are published in one
+    commit, so repeating a source changes nothing and a failure changes
+    nothing.  Returns rows written per table.
+    """
+    from salesstrata.operators import drops as D
+
+    def steps(batch: Batch) -> DataFrame:
+        merged_files = wh.read_or_empty("silver", "sales_merged_files", MERGED_FILES_SCHEMA)
+        deliveries = D.first_deliveries(drop_lines)
+        new_files = deliveries.join(merged_files.select("file_name"), "file_name", "left_anti")
+        if new_files.isEmpty():
+            return _counts_frame(spark, [("crm_sales_details", wh.read("silver", "crm_sales_details").count())], False)
+        source = D.cleansed_drop_lines(
+            D.ingest_sales_drops(drop_lines).join(G.broadcast_if_small(new_files.select("file_name")),
+                                                  "file_name", "left_semi")
+        )
+        target = wh.read("silver", "crm_sales_details")
+        merged = D.upsert_sales_corrections(D.with_origin(target), source, new_files)
+        stamped = merged.select(*S.SALES_COLUMNS, S.load_stamp(loaded_at))
+        builders = {
+            "crm_sales_details": lambda: stamped,
+            "sales_merged_files": lambda: merged_files.unionByName(new_files),
+        }
+        counts = _load_layer(wh, "silver", builders, batch)
+        return _counts_frame(spark, list(counts.items()), False)
+
+    return _run_batch(wh, steps)
