@@ -428,6 +428,14 @@ def late_drop_lines(spark: SparkSession, tables_dir: str, max_days: int = 7) ->
     return D.late_drop_lines(ingest_sales_drops(spark, tables_dir), max_days)
 
 
+def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.store_daily_sales(ingest_sales_drops(spark, tables_dir))
+
+
+def late_line_share(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
+    return D.late_line_share(ingest_sales_drops(spark, tables_dir), max_days)
+
+
 def upsert_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_drop_lines(spark, tables_dir)
     target = D.with_origin(silver_sales(spark, tables_dir))

@@ -224,3 +224,41 @@ def upsert_sales_corrections(target: DataFrame, source: DataFrame, deliveries: D
         .select(*cols)
     )
     return kept.unionByName(winners).unionByName(appended)
+
+
+def store_of(file_name: Column) -> Column:
+    """The store code after the date in a drop file's name."""
+    return F.regexp_extract(file_name, r"sales_details_[0-9]{8}_([^.]*)\.csv", 1)
+
+
+def store_daily_sales(ingested: DataFrame) -> DataFrame:
+    """Per (file date, store): lines, orders, sales and units of the cleansed drop lines.
+
+    A store whose drop for a day is missing has no row for that day, so
+    gaps show up against the calendar.
+    """
+    lines = cleansed_drop_lines(ingested)
+    return lines.groupBy(
+        file_date(F.col("file_name")).alias("file_date"), store_of(F.col("file_name")).alias("store")
+    ).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.sum("sls_sales").cast("bigint").alias("total_sales"),
+        F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
+    )
+
+
+def late_line_share(ingested: DataFrame, max_days: int = 7) -> DataFrame:
+    """Per file date: dated lines, lines more than ``max_days`` late, and their share."""
+    order_date = parse_int_date("sls_order_dt")
+    fdate = file_date(F.col("file_name"))
+    late = F.datediff(fdate, order_date) > max_days
+    per_day = (
+        ingested.filter(order_date.isNotNull())
+        .groupBy(fdate.alias("file_date"))
+        .agg(F.count(F.lit(1)).alias("dated_lines"), F.count_if(late).alias("late_lines"))
+    )
+    return per_day.select(
+        "file_date", "dated_lines", "late_lines",
+        (F.col("late_lines") / F.col("dated_lines")).alias("late_share"),
+    )

@@ -13,7 +13,14 @@ from importlib import resources
 
 # Queries over the daily drop lines; all others read the warehouse feeds.
 DROP_QUERIES = frozenset(
-    {"ingest_sales_drops", "quarantine_sales_lines", "drop_file_audit", "late_drop_lines"}
+    {
+        "ingest_sales_drops",
+        "quarantine_sales_lines",
+        "drop_file_audit",
+        "late_drop_lines",
+        "store_daily_sales",
+        "late_line_share",
+    }
 )
 # Queries over both: the warehouse and drop WITH lists plus the cleansed drop lines.
 MERGE_QUERIES = frozenset({"upsert_sales_corrections"})
