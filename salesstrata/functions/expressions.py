@@ -1,4 +1,4 @@
-"""Column expressions with the source warehouse's arithmetic and text rules.
+"""Column expressions carrying the warehouse's arithmetic and text rules.
 
 Every helper returns a plain Column, so it compiles into whole-stage codegen
 with the rest of the plan; none of them is a Python UDF.

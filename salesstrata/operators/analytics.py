@@ -115,7 +115,7 @@ def dimension_counts(prod: DataFrame, cust: DataFrame) -> DataFrame:
 
 
 def ordering_customers(fact: DataFrame, distinct: bool = False) -> DataFrame:
-    """Fact lines with a known customer, as the source counts; ``distinct`` counts customers."""
+    """Fact lines with a known customer (lines, by default); ``distinct`` counts customers."""
     measure = F.count_distinct("customer_key") if distinct else F.count("customer_key")
     return fact.agg(measure.alias("total_customers_placed_order"))
 
@@ -252,7 +252,7 @@ def monthly_running_sales(fact: DataFrame, reset: str | None = "month") -> DataF
     """Monthly sales and a running total that restarts every ``reset`` period.
 
     ``reset='month'`` partitions the running sum by the month itself, so it
-    never accumulates, as the source defines it; ``'year'`` restarts each
+    never accumulates (the warehouse's defined measure); ``'year'`` restarts each
     January and ``None`` runs over all months.  The window sees one row per
     month.
     """

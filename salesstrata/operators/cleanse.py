@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstrata.functions.expressions import idiv, strip_spaces
 
-# Code-to-label maps of the source's cleansing rules (codes upper case).
+# Code-to-label maps of the cleansing rules (codes upper case).
 GENDER_CODES: Mapping[str, str] = {"F": "Female", "M": "Male"}
 MARITAL_CODES: Mapping[str, str] = {"S": "Single", "M": "Married"}
 PRODUCT_LINE_CODES: Mapping[str, str] = {

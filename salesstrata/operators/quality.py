@@ -32,9 +32,9 @@ def check_repeated_keys(df: DataFrame, key: str, count_name: str = "row_count")
 def check_leading_spaces(df: DataFrame, cols: Sequence[str], trailing: bool = False) -> DataFrame:
     """Rows where any of ``cols`` begins with a space.
 
-    The source compares a value with its trimmed form while ignoring trailing
-    spaces, so only leading spaces count; ``trailing=True`` reports padding at
-    either end.  NULLs are never reported.
+    The check compares a value with its trimmed form while ignoring trailing
+    spaces, so by default only leading spaces count; ``trailing=True`` reports
+    padding at either end.  NULLs are never reported.
     """
     cond = None
     for c in cols:

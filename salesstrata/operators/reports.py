@@ -82,9 +82,9 @@ def customer_report(
 ) -> DataFrame:
     """One row per customer with a dated sale, plus one for all unmatched lines.
 
-    ``name_sep`` puts a separator between first and last name (the source
-    uses none); ``unknown_age_label`` is the age group of customers without
-    a birth date (the source files them under the oldest group).
+    ``name_sep`` puts a separator between first and last name (none by
+    default); ``unknown_age_label`` is the age group of customers without a
+    birth date (by default the oldest group).
     """
     today = as_date(as_of)
     per_customer = (
