@@ -30,7 +30,9 @@ def silver_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 
 
 def gold_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> G.Gold:
-    return G.build_gold(silver_tables(spark, tables_dir, as_of))
+    """Gold built from the feeds; products enter as their current versions only."""
+    silver = S.build_silver(read_feeds(spark, tables_dir), as_of, current_products_only=True)
+    return G.build_gold(silver)
 
 
 # ---- silver ----------------------------------------------------------------
@@ -64,13 +66,16 @@ def silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
-    return G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return G.dim_customers(
+        silver_customers(spark, tables_dir),
+        silver_demographics(spark, tables_dir),
+        silver_locations(spark, tables_dir),
+    )
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
-    return G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    current = S.current_product_versions(read_feed(spark, tables_dir, "crm_prd_info"))
+    return G.dim_products(current, silver_categories(spark, tables_dir))
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +83,7 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
-    return G.reconcile_gender(s["crm_cust_info"], s["erp_cust_az12"])
+    return G.reconcile_gender(silver_customers(spark, tables_dir), silver_demographics(spark, tables_dir))
 
 
 def sales_with_product_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +109,7 @@ def sales_without_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def locations_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
-    return G.locations_without_customer(s["erp_loc_a101"], s["crm_cust_info"])
+    return G.locations_without_customer(silver_locations(spark, tables_dir), silver_customers(spark, tables_dir))
 
 
 # ---- analytics -------------------------------------------------------------
@@ -277,9 +280,8 @@ def monthly_sales_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    s = silver_tables(spark, tables_dir, as_of)
-    prod = G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return R.product_report(s["crm_sales_details"], prod, as_of)
+    prod = dim_products(spark, tables_dir)
+    return R.product_report(silver_sales(spark, tables_dir), prod, as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,8 +72,30 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
     starts.  That look-ahead (``derive_validity_end``) stays balanced
     even when one raw key (or the NULL key) holds a large share of the rows.
     """
+    ordered = derive_validity_end(
+        _staged_products(prd), "__raw_key", PRODUCT_VERSION_ORDER[0], list(PRODUCT_VERSION_ORDER[1:]), "__end"
+    )
+    return ordered.select(
+        "prd_id",
+        "cat_id",
+        "prd_key",
+        "prd_nm",
+        "prd_cost",
+        "prd_line",
+        "prd_start_dt",
+        F.col("__end").alias("prd_end_dt"),
+        load_stamp(loaded_at),
+    )
+
+
+# Order of the versions of one raw product key; the validity look-ahead and
+# the choice of the current version both follow it.
+PRODUCT_VERSION_ORDER = ("prd_start_dt", "prd_id", "prd_nm", "__raw_cost", "__raw_line", "__raw_end")
+
+
+def _staged_products(prd: DataFrame) -> DataFrame:
     cat_id, product_number = split_product_key("prd_key")
-    staged = prd.select(
+    return prd.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         F.col("prd_key").alias("__raw_key"),
         cat_id.alias("cat_id"),
@@ -87,22 +109,23 @@ def silver_products(prd: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         F.col("prd_line").alias("__raw_line"),
         F.col("prd_end_dt").alias("__raw_end"),
     )
-    ordered = derive_validity_end(
-        staged,
-        "__raw_key",
-        "prd_start_dt",
-        ["prd_id", "prd_nm", "__raw_cost", "__raw_line", "__raw_end"],
-        "__end",
-    )
-    return ordered.select(
-        "prd_id",
-        "cat_id",
-        "prd_key",
-        "prd_nm",
-        "prd_cost",
-        "prd_line",
-        "prd_start_dt",
-        F.col("__end").alias("prd_end_dt"),
+
+
+def current_product_versions(prd: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The silver rows of the current (last) version of every raw product key.
+
+    These are exactly the ``silver_products`` rows whose derived end date is
+    NULL, found without the look-ahead: the last version in version order is
+    a grouped ``max`` over a packed row, pre-aggregated on the map side.
+    """
+    staged = _staged_products(prd)
+    payload = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line"]
+    packed = F.struct(*[F.col(c) for c in PRODUCT_VERSION_ORDER], *[F.col(c).alias(f"__{c}") for c in payload])
+    last = staged.groupBy("__raw_key").agg(F.max(packed).alias("__v"))
+    return last.select(
+        *[F.col(f"__v.__{c}").alias(c) for c in payload],
+        F.col("__v.prd_start_dt").alias("prd_start_dt"),
+        F.lit(None).cast("date").alias("prd_end_dt"),
         load_stamp(loaded_at),
     )
 
@@ -172,13 +195,19 @@ def build_silver(
     bronze: dict[str, DataFrame],
     as_of: str | dt.date = DEFAULT_AS_OF,
     loaded_at: dt.datetime | None = None,
+    current_products_only: bool = False,
 ) -> dict[str, DataFrame]:
-    """All six silver tables from the six bronze tables, sharing one load time."""
+    """All six silver tables from the six bronze tables, sharing one load time.
+
+    With ``current_products_only`` the product table holds only the current
+    versions, which is all the gold layer reads.
+    """
     if loaded_at is None:
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    products = current_product_versions if current_products_only else silver_products
     return {
         "crm_cust_info": silver_customers(bronze["crm_cust_info"], loaded_at),
-        "crm_prd_info": silver_products(bronze["crm_prd_info"], loaded_at),
+        "crm_prd_info": products(bronze["crm_prd_info"], loaded_at),
         "crm_sales_details": silver_sales(bronze["crm_sales_details"], loaded_at),
         "erp_loc_a101": silver_locations(bronze["erp_loc_a101"], loaded_at),
         "erp_cust_az12": silver_demographics(bronze["erp_cust_az12"], as_of, loaded_at),
