@@ -26,7 +26,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesstrata import DEFAULT_AS_OF
 from salesstrata.operators import gold as G
@@ -91,6 +90,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Metadata tables start empty; ``ignore`` leaves existing ones untouched.
+        for name, schema in (("_commits", COMMIT_SCHEMA), ("_audit", AUDIT_SCHEMA), ("_batches", BATCH_SCHEMA)):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.root}/{name}")
 
     # ---- paths -------------------------------------------------------------
 
@@ -100,10 +102,7 @@ class Warehouse:
     # ---- commits -----------------------------------------------------------
 
     def _read_or_empty(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def commits(self) -> DataFrame:
         return self._read_or_empty(f"{self.root}/_commits", COMMIT_SCHEMA)

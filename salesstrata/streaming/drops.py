@@ -27,7 +27,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from salesstrata.operators import drops as D
 from salesstrata.operators.gold import broadcast_if_small
@@ -58,15 +57,26 @@ class DropStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ensure_tables()
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _ensure_tables(self) -> None:
+        """Create each table empty if it does not exist yet (``ignore`` skips existing ones).
+
+        Empty output tables sit in an ``attempt=empty`` folder that no commit
+        names, so readers never see it.
+        """
+        empty = self.spark.createDataFrame([], COMMITS_SCHEMA)
+        empty.write.mode("ignore").parquet(self._path("_commits"))
+        for table, schema in SCHEMAS.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(
+                f"{self._path(table)}/attempt=empty"
+            )
+
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(self._path("_commits"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+        return self.spark.read.schema(COMMITS_SCHEMA).parquet(self._path("_commits"))
 
     def is_committed(self, batch_id: int) -> bool:
         return not self.commits().filter(F.col("batch_id") == batch_id).isEmpty()
@@ -74,10 +84,7 @@ class DropStore:
     def read(self, table: str) -> DataFrame:
         """Rows of committed attempts only."""
         schema = SCHEMAS[table]
-        try:
-            df = self.spark.read.schema(f"{schema}, attempt string").parquet(self._path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(f"{schema}, attempt string").parquet(self._path(table))
         done = self.commits().select("attempt")
         return df.join(done, "attempt", "left_semi").drop("attempt")
 
