@@ -60,3 +60,14 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
     for line in scans:
         schema = line.split("ReadSchema:")[1]
         assert "sls_ship_dt" not in schema and "sls_due_dt" not in schema
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_current_versions_equal_open_ended_silver_rows(spark, data_dir, scale):
+    from salesstrata.operators import silver as S
+    from salesstrata.sources.feeds import read_feed
+
+    raw = read_feed(spark, f"{data_dir}/{scale}", "crm_prd_info")
+    fast = S.current_product_versions(raw).drop("dwh_create_date")
+    full = S.silver_products(raw).filter(F.col("prd_end_dt").isNull()).drop("dwh_create_date")
+    assert fast.exceptAll(full).isEmpty() and full.exceptAll(fast).isEmpty()
