@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesstrata.llm.tables import text_batches
+
 GRAM = 4
 SLOT_BITS = 20
 # Bits of a slot, and so the number of languages that one table can hold.
@@ -116,7 +118,8 @@ def learn(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageFilte
 
     top = Window.partitionBy("lang").orderBy(F.col("texts").desc(), "gram")
     best = (
-        chosen.select("lang", "text")
+        text_batches(chosen)
+        .select("lang", "text")
         .mapInPandas(counted, "lang string, gram bigint, texts bigint")
         .groupBy("lang", "gram")
         .agg((F.sum("texts") / F.element_at(read, F.col("lang"))).alias("texts"))
@@ -146,5 +149,5 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             yield pd.DataFrame([filters.identify(t, letters) for t in texts], columns=["lang_pred", "score", "known"])
 
     found = F.pandas_udf(predict, "lang_pred string, score double, known double")
-    kept = docs.drop("lang_pred", "score", "known")
+    kept = text_batches(docs).drop("lang_pred", "score", "known")
     return kept.withColumn("__found", found("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "__found.*")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesstrata.llm.tables import stored
+from salesstrata.llm.tables import stored, text_batches
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -36,7 +36,7 @@ LARGE_PART = 1 / 8
 GROUPS = (8, 16, 32, 64)
 
 # Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 # A Latin word and the signs after it, which the vocabulary splits at that point.
 PLAIN_WORD = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -105,7 +105,7 @@ def tokenized(docs: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
             yield out.assign(doc_id=out.doc_id.astype("Int64"))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(count, PIECES)
+    return text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(count, PIECES)
 
 
 def _fullest(sizes: list[int], left: list[int], room: int) -> Counter:

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from salesstrata.llm.tables import text_batches
+
 SPACE = "\u2581"
 
 # Spans and pairs of pieces that a worker remembers.
-CACHED_SPANS = 600_000
-CACHED_PAIRS = 1_000_000
+CACHED_SPANS = 300_000
+CACHED_PAIRS = 500_000
 
 
 class PieceTransducer(dict):
@@ -194,4 +196,4 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(restored)], ["doc_id", "ids", "restored"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, ids array<int>, restored boolean")
+    return text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, ids array<int>, restored boolean")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstrata.llm.tables import text_batches
+
 # Longest passage in characters; longer lines are cut into several.
 PASSAGE_CHARS = 600
 # Expected number of labelled documents of each class that training reads.
@@ -138,7 +140,7 @@ def learn(docs: DataFrame, labels: DataFrame, texts: int = TEXTS_PER_LABEL) -> A
         for batch in batches:
             yield pd.DataFrame({"quality": batch.quality, "x": [encode(t, kinds).tobytes() for t in batch.text]})
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    rows = text_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
     found = rows.mapInPandas(encoded, "quality int, x binary").collect()
     if not found:
         return None
@@ -167,4 +169,4 @@ def classify(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
                 scores.append(model.predict(*_stacked(rows)) if model else np.full(len(rows), 0.5))
             yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
-    return docs.withColumn("score", F.pandas_udf(predict, "double")("text"))
+    return text_batches(docs).withColumn("score", F.pandas_udf(predict, "double")("text"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesstrata.llm.tables import sampled
+from salesstrata.llm.tables import sampled, text_batches
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -146,7 +146,7 @@ def learn(docs: DataFrame, texts: int = LEARNING_TEXTS) -> CharacterNetwork | No
                 rows += [(0, symbols(text, *span).tobytes()) for span, apart in zip(other, _apart(other, found), strict=True) if apart]
             yield pd.DataFrame(rows, columns=["label", "x"])
 
-    chosen = sampled(docs.select("doc_id", "text"), "doc_id", texts / max(1, docs.count())).where("text is not null")
+    chosen = sampled(text_batches(docs).select("doc_id", "text"), "doc_id", texts / max(1, docs.count())).where("text is not null")
     found = chosen.select("text").mapInPandas(examples, "label int, x binary").distinct()
     rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy(F.xxhash64("x"), "x").limit(EXAMPLES).collect()]
     labels = np.array([r.label for r in rows])
@@ -178,7 +178,7 @@ def find(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
                         known += [(s, len(KINDS) - 1, e) for (s, e), is_one in zip(spans, secret, strict=True) if is_one]
             yield pd.Series([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(f)] for f in found])
 
-    return docs.withColumn("findings", F.pandas_udf(search, FINDINGS)("text"))
+    return text_batches(docs).withColumn("findings", F.pandas_udf(search, FINDINGS)("text"))
 
 
 def masked(text: Column, findings: Column, mask: str = "[secret]") -> Column:

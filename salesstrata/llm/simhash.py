@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata.llm.links import components
-from salesstrata.llm.tables import stored
+from salesstrata.llm.tables import stored, text_batches
 
 SEED = 42
-SHARD_ROWS = 1 << 15
+SHARD_ROWS = 1 << 14
 SAMPLE_ROWS = 1 << 16
 LEAF_ROWS = 256
 
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "mark": marks})
 
     marks = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(marked, "doc_id bigint, mark bigint"), "marks"
+        text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(marked, "doc_id bigint, mark bigint"), "marks"
     )
     firsts = stored(marks.groupBy("mark").agg(F.min("doc_id").alias("first")), "first-marks")
     rows = firsts.count()
@@ -161,7 +161,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
         return pd.DataFrame({"a": a, "b": b})
 
     links = (
-        firsts.select("mark").mapInPandas(dealt, "shard int, mark bigint").groupBy("shard").applyInPandas(compared, "a bigint, b bigint")
+        firsts.select("mark")
+        .mapInPandas(dealt, "shard int, mark bigint")
+        .repartition(1 << levels, "shard")
+        .groupBy("shard")
+        .applyInPandas(compared, "a bigint, b bigint")
     )
     roots = components(links)
     grouped = firsts.join(roots, firsts.mark == roots.node, "left").select(

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from salesstrata.session import job_dir
 
 
+# Rows that a Python worker holds at once: whole texts can be long.
+BATCH_ROWS = 1000
+
+
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose texts Python functions will from now on get in small batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
