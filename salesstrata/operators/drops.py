@@ -55,14 +55,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_delivery_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of each file's first delivery; later deliveries are ignored.
+    """Data lines of each file's first delivery, each once; later deliveries are ignored.
 
     The deliveries table has one row per file, far fewer than lines; after
-    a size check it is broadcast, so the lines are filtered where they are
-    read and never shuffled for this step.
+    a size check it is broadcast, so other deliveries are filtered out where
+    they are read.  Rows that repeat a line number of a delivery are copies.
     """
     firsts = broadcast_if_small(first_deliveries(lines))
-    return data_lines(lines).join(firsts, ["file_name", "file_time"], "left_semi")
+    return (
+        data_lines(lines)
+        .join(firsts, ["file_name", "file_time"], "left_semi")
+        .distinct()
+    )
 
 
 def _typed_fields(text: Column) -> list[Column]:

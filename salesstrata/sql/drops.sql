@@ -1,12 +1,12 @@
 -- Reference parse of the daily sales drops, for DuckDB over sales_feed_lines.
--- Data lines of each file's first delivery, split on commas and validated.
+-- Data lines of each file's first delivery, copies taken once, split on commas and validated.
 -- Every drop query file is appended to this WITH list.
 WITH
 first_delivery AS (
     SELECT file_name, min(file_time) AS file_time FROM sales_feed_lines GROUP BY file_name
 ),
 drop_lines AS (
-    SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\r$', '') AS text
+    SELECT DISTINCT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\r$', '') AS text
     FROM sales_feed_lines l
     JOIN first_delivery d ON d.file_name = l.file_name AND d.file_time = l.file_time
     WHERE l.line_no != 1

@@ -4,8 +4,9 @@ New drop files land in a folder as Parquet files of text lines (file name,
 arrival time, line number, line).  A streaming file source picks them up in
 arrival order; each micro-batch is handled in ``foreachBatch``:
 
-1. deliveries of file names already taken in committed batches are ignored,
-   and within the batch only the earliest delivery of a name counts;
+1. of each file name one delivery counts: the one taken in an earlier batch,
+   else the earliest in this batch; of a delivery whose lines arrive over
+   several batches, only lines that no batch has committed yet are taken;
 2. the accepted lines are parsed: valid lines go to the bronze drop table,
    the rest to quarantine with a reason;
 3. the cleansed valid lines are summed per order date into daily increments;
@@ -15,8 +16,10 @@ arrival order; each micro-batch is handled in ``foreachBatch``:
 Every output of a batch goes to a fresh ``attempt=<id>`` folder and becomes
 visible only through the commit row, so a batch replayed after a crash
 (the stream's checkpoint resumes from the last finished batch) never
-doubles or loses a line: an uncommitted attempt is ignored by readers and a
-committed batch is skipped on replay.  Nothing is deleted.
+doubles or loses a line: an uncommitted attempt is ignored by readers, and a
+replay of a committed batch finds all its lines taken.  Batch numbers play no
+part in this, so a new checkpoint can go on with an old store.  Nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -78,9 +81,6 @@ class DropStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMITS_SCHEMA).parquet(self._path("_commits"))
 
-    def is_committed(self, batch_id: int) -> bool:
-        return not self.commits().filter(F.col("batch_id") == batch_id).isEmpty()
-
     def read(self, table: str) -> DataFrame:
         """Rows of committed attempts only."""
         schema = SCHEMAS[table]
@@ -114,29 +114,32 @@ def daily_increments(valid: DataFrame) -> DataFrame:
 
 def process_batch(store: DropStore, lines: DataFrame, batch_id: int, fail_before_commit: bool = False) -> None:
     """Handle one micro-batch of drop lines exactly once (see module notes)."""
-    if store.is_committed(batch_id):
-        return
     attempt = f"{batch_id:012d}-{os.urandom(4).hex()}"
     lines = lines.persist()
     try:
         deliveries = lines.select("file_name", "file_time").distinct()
-        taken = store.read(TAKEN).select("file_name")
-        accepted = (
+        taken = store.read(TAKEN)
+        begun = deliveries.join(taken, ["file_name", "file_time"], "left_semi")
+        new = (
             deliveries.join(taken, "file_name", "left_anti")
             .groupBy("file_name")
             .agg(F.min("file_time").alias("file_time"))
         )
-        accepted = broadcast_if_small(accepted)
-        parsed = D.parsed_lines(
-            D.data_lines(lines.join(accepted, ["file_name", "file_time"], "left_semi"))
-        ).persist()
+        accepted = broadcast_if_small(begun.unionByName(new))
+        open_lines = D.data_lines(lines.join(accepted, ["file_name", "file_time"], "left_semi"))
+        if not begun.isEmpty():
+            committed = store.read(BRONZE).select("file_name", "line_no").unionByName(
+                store.read(QUARANTINE).select("file_name", "line_no")
+            )
+            open_lines = open_lines.join(committed, ["file_name", "line_no"], "left_anti")
+        parsed = D.parsed_lines(open_lines.distinct()).persist()
         valid = parsed.filter("__valid").select(*SALES_COLUMNS, "file_name", "line_no")
         reason = F.when(F.col("__n") != D.FIELD_COUNT, D.REASON_FIELD_COUNT).otherwise(D.REASON_NOT_INTEGER)
         invalid = parsed.filter(~F.col("__valid")).select("file_name", "line_no", "line", reason.alias("reason"))
         store.write(BRONZE, valid, attempt)
         store.write(QUARANTINE, invalid, attempt)
         store.write(DAILY, daily_increments(valid), attempt)
-        store.write(TAKEN, accepted, attempt)
+        store.write(TAKEN, new, attempt)
         parsed.unpersist()
         if fail_before_commit:
             raise RuntimeError(f"batch {batch_id} stopped before its commit")
