@@ -112,17 +112,25 @@ def _staged_products(prd: DataFrame) -> DataFrame:
 
 
 def current_product_versions(prd: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The silver rows of the current (last) version of every raw product key.
+    """The open-ended ``silver_products`` rows: those whose derived end date is NULL.
 
-    These are exactly the ``silver_products`` rows whose derived end date is
-    NULL, found without the look-ahead: the last version in version order is
-    a grouped ``max`` over a packed row, pre-aggregated on the map side.
+    Found without the look-ahead.  The last version of every raw key is a
+    grouped ``max`` over a packed row, pre-aggregated on the map side.
+    Versions without a start date come first, so all of a key's but their
+    last are followed by another one without a date and are open-ended too.
     """
     staged = _staged_products(prd)
     payload = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line"]
     packed = F.struct(*[F.col(c) for c in PRODUCT_VERSION_ORDER], *[F.col(c).alias(f"__{c}") for c in payload])
     last = staged.groupBy("__raw_key").agg(F.max(packed).alias("__v"))
-    return last.select(
+
+    undated = staged.filter(F.col("prd_start_dt").isNull()).select("__raw_key", packed.alias("__v"))
+    copies = undated.groupBy("__raw_key", "__v").agg(F.count(F.lit(1)).cast("int").alias("__n"))
+    tops = undated.groupBy(F.col("__raw_key").alias("__top_key")).agg(F.max("__v").alias("__top"))
+    others = copies.join(tops, F.col("__raw_key").eqNullSafe(F.col("__top_key"))).select(
+        "__v", F.explode(F.array_repeat(F.lit(1), F.col("__n") - F.col("__v").eqNullSafe(F.col("__top")).cast("int")))
+    )
+    return last.select("__v").unionByName(others.select("__v")).select(
         *[F.col(f"__v.__{c}").alias(c) for c in payload],
         F.col("__v.prd_start_dt").alias("prd_start_dt"),
         F.lit(None).cast("date").alias("prd_end_dt"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesstrata import jobs
 from salesstrata.operators import gold as G
+from salesstrata.operators import silver as S
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
@@ -64,10 +67,31 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_current_versions_equal_open_ended_silver_rows(spark, data_dir, scale):
-    from salesstrata.operators import silver as S
     from salesstrata.sources.feeds import read_feed
 
     raw = read_feed(spark, f"{data_dir}/{scale}", "crm_prd_info")
     fast = S.current_product_versions(raw).drop("dwh_create_date")
     full = S.silver_products(raw).filter(F.col("prd_end_dt").isNull()).drop("dwh_create_date")
     assert fast.exceptAll(full).isEmpty() and full.exceptAll(fast).isEmpty()
+
+
+def test_versions_without_start_date_are_open_ended(spark):
+    raw = spark.createDataFrame(
+        [
+            (1, "AA-BB-P1", None),
+            (2, "AA-BB-P1", None),
+            (2, "AA-BB-P1", None),
+            (3, "AA-BB-P1", dt.datetime(2024, 1, 1)),
+            (4, "AA-BB-P2", None),
+            (5, "AA-BB-P2", None),
+            (6, None, None),
+            (7, None, None),
+            (8, None, dt.datetime(2024, 1, 1)),
+            (9, "AA-BB-P3", dt.datetime(2024, 1, 1)),
+            (10, "AA-BB-P3", dt.datetime(2025, 1, 1)),
+        ],
+        "prd_id bigint, prd_key string, prd_start_dt timestamp_ntz",
+    ).selectExpr("*", "'n' AS prd_nm", "1 AS prd_cost", "'M' AS prd_line", "CAST(NULL AS timestamp_ntz) AS prd_end_dt")
+    current = sorted(r.prd_id for r in S.current_product_versions(raw).collect())
+    full = sorted(r.prd_id for r in S.silver_products(raw).filter("prd_end_dt IS NULL").collect())
+    assert current == full == [1, 2, 3, 4, 5, 6, 8, 10]
