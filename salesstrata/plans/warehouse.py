@@ -82,6 +82,10 @@ class Batch:
 
     batch_id: str = field(default_factory=new_load_id)
     started_at: dt.datetime = field(default_factory=_now)
+    # Whether all layers are published by one commit when the run ends.
+    together: bool = False
+    # Load id and tables of each layer that this run has written.
+    loads: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -120,6 +124,13 @@ class Warehouse:
         append_rows(self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
                     COMMIT_SCHEMA)
 
+    def commit_together(self, batch: Batch) -> None:
+        """Publish all layers of a run at once: its commit rows are one file."""
+        now = _now()
+        rows = [(layer, load_id, batch.batch_id, now, tables) for layer, (load_id, tables) in batch.loads.items()]
+        append_rows(self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
+                    COMMIT_SCHEMA)
+
     # ---- tables ------------------------------------------------------------
 
     def write(self, layer: str, table: str, df: DataFrame, load_id: str) -> int:
@@ -145,8 +156,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.read(layer, table)
 
-    def tables(self, layer: str, names) -> dict[str, DataFrame]:
-        return {n: self.read(layer, n) for n in names}
+    def tables(self, layer: str, names, batch: Batch | None = None) -> dict[str, DataFrame]:
+        """Tables of a layer as ``batch`` wrote them, else as last committed."""
+        load_id = batch.loads[layer][0] if batch and layer in batch.loads else None
+        return {n: self.read(layer, n, load_id) for n in names}
 
     # ---- audit -------------------------------------------------------------
 
@@ -193,7 +206,7 @@ def _load_layer(
             error = None
         except Exception as exc:
             failure = exc
-            error = f"{type(exc).__name__}: {exc}"[:4000]
+            error = f"{type(exc).__name__}: {exc}"
         audit.append(
             (load_id, layer, table, counts.get(table), error, started, time.monotonic() - t0,
              batch.batch_id, batch.started_at)
@@ -203,7 +216,9 @@ def _load_layer(
     wh.append_audit(audit)
     if failure is not None:
         raise LoadError(f"{layer} load failed on {audit[-1][2]}: {failure}") from failure
-    wh.commit(layer, load_id, batch, list(builders))
+    batch.loads[layer] = (load_id, list(builders))
+    if not batch.together:
+        wh.commit(layer, load_id, batch, list(builders))
     return counts
 
 
@@ -219,7 +234,7 @@ def _silver_layer(
     batch: Batch,
     loaded_at: dt.datetime | None = None,
 ) -> dict[str, int]:
-    bronze = bronze or wh.tables("bronze", FEEDS)
+    bronze = bronze or wh.tables("bronze", FEEDS, batch)
     silver = S.build_silver(dict(bronze), as_of, loaded_at or _now())
     return _load_layer(wh, "silver", {n: (lambda n=n: silver[n]) for n in S.SILVER_TABLES}, batch)
 
@@ -231,7 +246,7 @@ def _gold_layer(
     silver: Mapping[str, DataFrame] | None,
     batch: Batch,
 ) -> dict[str, int]:
-    silver = dict(silver or wh.tables("silver", S.SILVER_TABLES))
+    silver = dict(silver or wh.tables("silver", S.SILVER_TABLES, batch))
     load_id = new_load_id()
 
     def written(name: str) -> DataFrame:
@@ -252,10 +267,12 @@ def _gold_layer(
     return _load_layer(wh, "gold", builders, batch, load_id)
 
 
-def _run_batch(wh: Warehouse, steps: Callable[[Batch], DataFrame]) -> DataFrame:
-    batch = Batch()
+def _run_batch(wh: Warehouse, steps: Callable[[Batch], DataFrame], together: bool = False) -> DataFrame:
+    batch = Batch(together=together)
     try:
         result = steps(batch)
+        if together:
+            wh.commit_together(batch)
     except LoadError:
         wh.close_batch(batch, "failed")
         raise
@@ -325,8 +342,9 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Feeds to bronze to silver to gold, in order, as one audited batch.
 
-    A failing layer stops the run: later layers are not written and every
-    layer keeps its previous committed tables.  Returns the row count of
+    A failing layer stops the run: later layers are not written.  All tables
+    are published by one commit at the end, so after a failure every table of
+    every layer keeps its previous contents.  Returns the row count of
     every table written.
     """
     def steps(batch: Batch) -> DataFrame:
@@ -334,7 +352,7 @@ def warehouse_refresh(
         rows += [("silver", t, n) for t, n in _silver_layer(wh, as_of, None, batch).items()]
         rows += [("gold", t, n) for t, n in _gold_layer(spark, wh, as_of, None, batch).items()]
         return _counts_frame(spark, rows, True)
-    return _run_batch(wh, steps)
+    return _run_batch(wh, steps, together=True)
 
 
 def load_audit(wh: Warehouse, batch_id: str | None = None) -> DataFrame:
