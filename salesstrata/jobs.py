@@ -19,10 +19,11 @@ from salesstrata.operators import drops as D
 from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
+from salesstrata.operators import returns as B
 from salesstrata.operators import silver as S
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
-from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds
+from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds, read_returns
 
 
 def silver_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -459,3 +460,14 @@ def publish_gold(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
     """Publish gold into a fresh warehouse from silver built over the feed tables."""
     wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
     return W.publish_gold(spark, wh, as_of, silver=silver_tables(spark, tables_dir, as_of))
+
+
+# ---- returns ---------------------------------------------------------------
+
+
+def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.returns_by_product(read_returns(spark, tables_dir))
+
+
+def check_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.check_returns(read_returns(spark, tables_dir), read_feed(spark, tables_dir, "crm_sales_details"))

@@ -67,6 +67,12 @@ def read_drop_lines(spark: SparkSession, directory: str) -> DataFrame:
     return read_table(spark, directory, "sales_feed_lines", DROP_LINES_SCHEMA)
 
 
+def read_returns(spark: SparkSession, directory: str) -> DataFrame:
+    """Returned order lines: order number, product number, date, units and refund."""
+    schema = "rtn_ord_num string, rtn_prd_key string, rtn_dt int, rtn_quantity int, rtn_refund int"
+    return read_table(spark, directory, "crm_sales_returns", schema)
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-separated feed file by column position under its fixed schema.
 

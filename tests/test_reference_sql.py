@@ -17,6 +17,7 @@ TABLES = (
     "erp_cust_az12",
     "erp_px_cat_g1v2",
     "sales_feed_lines",
+    "crm_sales_returns",
 )
 
 # The load stamp is a run time and not part of the reference rows.
