@@ -67,15 +67,15 @@ def dense_keys(
     with ``monotonically_increasing_id`` (partition index in the high bits,
     position in the low bits), then written once to the shared folder: range
     bounds are sampled, so the layout must be fixed before it is counted.
-    The per-partition row counts, one row per partition, are collected and
-    turned into key offsets inlined in the plan.  No step gathers the rows
-    in one task, and no step reads them twice before the write.
+    Without a number of ``partitions``, adaptive execution merges small ones.
+    Key offsets, one row per partition, are joined by broadcast.  No step
+    gathers the rows in one task, and no step reads them twice before the write.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = job_dir(spark, f"keys-{name}")
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     (
-        df.repartitionByRange(n, *order)
+        ranges
         .sortWithinPartitions(*order)
         .withColumn("__rid", F.monotonically_increasing_id())
         .write.mode("errorifexists")
@@ -86,22 +86,15 @@ def dense_keys(
     counts = dict(
         laid_out.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: dict[int, int] = {}
+    offsets: list[tuple[int, int]] = []
     running = 0
     for p in sorted(counts):
-        offsets[p] = running
+        offsets.append((p, running))
         running += counts[p]
-    offset = F.lit(0)
-    if offsets:
-        offset = F.element_at(
-            F.create_map(
-                *[x for p, o in offsets.items() for x in (F.lit(p).cast("bigint"), F.lit(o).cast("bigint"))]
-            ),
-            part,
-        )
+    starts = F.broadcast(spark.createDataFrame(offsets, "__part bigint, __offset bigint"))
     position = F.col("__rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    keyed = laid_out.select(
-        (offset + position + F.lit(1)).cast("bigint").alias(name),
+    keyed = laid_out.join(starts, part == F.col("__part")).select(
+        (F.col("__offset") + position + F.lit(1)).cast("bigint").alias(name),
         *[F.col(c) for c in df.columns],
     )
     return remember_rows(keyed, running)
@@ -137,9 +130,9 @@ def reconcile_gender(cust: DataFrame, demo: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
-    """Customer dimension keyed 1..N in customer id order, numbered after the joins."""
-    rows = _customers_enriched(cust, demo, loc).select(
+def customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """The customer dimension's rows without surrogate keys, enough for counts and breakdowns."""
+    return _customers_enriched(cust, demo, loc).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -150,13 +143,18 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
         F.col("__bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """Customer dimension keyed 1..N in customer id order, numbered after the joins."""
+    rows = customer_rows(cust, demo, loc)
     # Ties on customer_id are broken on the remaining columns, so a rebuild
     # from the same silver rows hands out the same keys.
     return dense_keys(rows, [F.col(c).asc_nulls_first() for c in rows.columns], "customer_key")
 
 
-def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
-    """Product dimension: current versions with category, keyed by (start, number)."""
+def product_rows(prod: DataFrame, cat: DataFrame) -> DataFrame:
+    """The product dimension's rows without surrogate keys: current versions with category."""
     current = prod.filter(F.col("prd_end_dt").isNull()).select(
         "*", match_key("cat_id").alias("__pkey")
     )
@@ -168,7 +166,7 @@ def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
             F.col("maintenance").alias("__maint"),
         )
     )
-    rows = current.join(cats, F.col("__pkey") == F.col("__ckey"), "left").select(
+    return current.join(cats, F.col("__pkey") == F.col("__ckey"), "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -180,6 +178,11 @@ def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
+    """Product dimension: current versions with category, keyed by (start, number)."""
+    rows = product_rows(prod, cat)
     # Order by start date, then product number; the remaining columns only
     # break ties, so a rebuild from the same silver rows hands out the same keys.
     order = ["start_date", "product_number"] + [

@@ -111,6 +111,13 @@ def _staged_products(prd: DataFrame) -> DataFrame:
     )
 
 
+def product_versions(prd: DataFrame) -> DataFrame:
+    """The ``silver_products`` rows without their end dates, which need no look-ahead."""
+    return _staged_products(prd).select(
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt"
+    )
+
+
 def current_product_versions(prd: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The open-ended ``silver_products`` rows: those whose derived end date is NULL.
 

@@ -36,11 +36,11 @@ def lead_by_key(
     change between the steps that read it.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort: list[Column] = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
     path = job_dir(spark, f"lead-{out}")
+    ranges = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     (
-        df.repartitionByRange(n, *sort)
+        ranges
         .sortWithinPartitions(*sort)
         .withColumn("__pid", F.spark_partition_id())
         .write.mode("errorifexists")
