@@ -16,6 +16,7 @@ from salesstrata.operators import analytics as A
 from salesstrata.operators import approx as X
 from salesstrata.operators import cleanse as C
 from salesstrata.operators import drops as D
+from salesstrata.operators import forecast as FC
 from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
@@ -36,6 +37,19 @@ def gold_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
     return G.build_gold(silver)
 
 
+def customer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension without surrogate keys, for queries that read no other gold table."""
+    return G.customer_rows(
+        silver_customers(spark, tables_dir), silver_demographics(spark, tables_dir), silver_locations(spark, tables_dir)
+    )
+
+
+def product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension without surrogate keys, for queries that read no other gold table."""
+    current = S.current_product_versions(read_feed(spark, tables_dir, "crm_prd_info"))
+    return G.product_rows(current, silver_categories(spark, tables_dir))
+
+
 # ---- silver ----------------------------------------------------------------
 
 
@@ -105,8 +119,8 @@ def products_without_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sales_without_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
-    return G.sales_without_product(s["crm_sales_details"], s["crm_prd_info"])
+    products = S.product_versions(read_feed(spark, tables_dir, "crm_prd_info"))
+    return G.sales_without_product(silver_sales(spark, tables_dir), products)
 
 
 def locations_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,19 +131,19 @@ def locations_without_customer(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.customers_by_country(gold_tables(spark, tables_dir).customers)
+    return A.customers_by_country(customer_rows(spark, tables_dir))
 
 
 def customers_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.customers_by_gender(gold_tables(spark, tables_dir).customers)
+    return A.customers_by_gender(customer_rows(spark, tables_dir))
 
 
 def products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.products_by_category(gold_tables(spark, tables_dir).products)
+    return A.products_by_category(product_rows(spark, tables_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.avg_cost_by_category(gold_tables(spark, tables_dir).products)
+    return A.avg_cost_by_category(product_rows(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,11 +175,11 @@ def revenue_by_country_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def distinct_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.distinct_countries(gold_tables(spark, tables_dir).customers)
+    return A.distinct_countries(customer_rows(spark, tables_dir))
 
 
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.product_hierarchy(gold_tables(spark, tables_dir).products)
+    return A.product_hierarchy(product_rows(spark, tables_dir))
 
 
 def order_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +187,7 @@ def order_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_age_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.customer_age_range(gold_tables(spark, tables_dir).customers, DEFAULT_AS_OF)
+    return A.customer_age_range(customer_rows(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +199,7 @@ def order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_tables(spark, tables_dir)
-    return A.dimension_counts(g.products, g.customers)
+    return A.dimension_counts(product_rows(spark, tables_dir), customer_rows(spark, tables_dir))
 
 
 def ordering_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,11 +264,20 @@ def gross_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.gross_margin_by_category(versioned, s["erp_px_cat_g1v2"])
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, min_orders: int = 10) -> DataFrame:
+    return A.products_bought_together(read_feed(spark, tables_dir, "crm_sales_details"), min_orders)
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str, start: str = "2025-07-01") -> DataFrame:
+    g = gold_tables(spark, tables_dir)
+    return FC.sales_forecast(g.fact, g.products, start)
+
+
 # ---- reports ---------------------------------------------------------------
 
 
 def product_cost_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.product_cost_segments(gold_tables(spark, tables_dir).products)
+    return R.product_cost_segments(product_rows(spark, tables_dir))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +299,7 @@ def report_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_sales_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = gold_tables(spark, tables_dir)
-    return R.monthly_sales_by_segment(g.fact, R.customer_report(g.fact, g.customers, DEFAULT_AS_OF))
+    return R.monthly_sales_by_segment(g.fact, R.customer_report(g.fact, g.customers, DEFAULT_AS_OF), g.customers)
 
 
 def product_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -317,20 +339,19 @@ def check_category_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def check_value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
     return Q.check_value_domains(
         {
-            "crm_cust_info": (s["crm_cust_info"], ["cst_marital_status", "cst_gndr"]),
-            "crm_prd_info": (s["crm_prd_info"], ["prd_line"]),
-            "erp_cust_az12": (s["erp_cust_az12"], ["gen"]),
-            "erp_loc_a101": (s["erp_loc_a101"], ["cntry"]),
-            "erp_px_cat_g1v2": (s["erp_px_cat_g1v2"], ["maintenance"]),
+            "crm_cust_info": (silver_customers(spark, tables_dir), ["cst_marital_status", "cst_gndr"]),
+            "crm_prd_info": (S.product_versions(read_feed(spark, tables_dir, "crm_prd_info")), ["prd_line"]),
+            "erp_cust_az12": (silver_demographics(spark, tables_dir), ["gen"]),
+            "erp_loc_a101": (silver_locations(spark, tables_dir), ["cntry"]),
+            "erp_px_cat_g1v2": (silver_categories(spark, tables_dir), ["maintenance"]),
         }
     )
 
 
 def check_negative_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.check_negative_cost(silver_products(spark, tables_dir))
+    return Q.check_negative_cost(S.product_versions(read_feed(spark, tables_dir, "crm_prd_info")))
 
 
 def check_validity_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,8 +407,11 @@ def filter_by_key(spark: SparkSession, tables_dir: str, customer_id: int | None
             .groupBy("cst_id")
             .count()
             .orderBy(F.desc("count"), "cst_id")
-            .first()["cst_id"]
+            .first()
         )
+        if customer_id is None:
+            return cust.limit(0)
+        customer_id = customer_id["cst_id"]
     return C.filter_by_key(cust, "cst_id", customer_id)
 
 
@@ -416,11 +440,19 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.ingest_sales_drops(read_drop_lines(spark, tables_dir))
+    """Append the drop files to a fresh warehouse's bronze layer and return the typed lines."""
+    return _loaded_drops(spark, tables_dir).read_all("bronze", "sales_drops")
 
 
 def quarantine_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.quarantine_sales_lines(read_drop_lines(spark, tables_dir))
+    """Append the drop files to a fresh warehouse's bronze layer and return the quarantined lines."""
+    return _loaded_drops(spark, tables_dir).read_all("bronze", "sales_quarantine")
+
+
+def _loaded_drops(spark: SparkSession, tables_dir: str) -> W.Warehouse:
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    W.load_drops(spark, wh, read_drop_lines(spark, tables_dir))
+    return wh
 
 
 def drop_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,23 +460,23 @@ def drop_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_drop_lines(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
-    return D.late_drop_lines(ingest_sales_drops(spark, tables_dir), max_days)
+    return D.late_drop_lines(D.ingest_sales_drops(read_drop_lines(spark, tables_dir)), max_days)
 
 
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.store_daily_sales(ingest_sales_drops(spark, tables_dir))
+    return D.store_daily_sales(D.ingest_sales_drops(read_drop_lines(spark, tables_dir)))
 
 
 def late_line_share(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
-    return D.late_line_share(ingest_sales_drops(spark, tables_dir), max_days)
+    return D.late_line_share(D.ingest_sales_drops(read_drop_lines(spark, tables_dir)), max_days)
 
 
 def upsert_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_drop_lines(spark, tables_dir)
-    target = D.with_origin(silver_sales(spark, tables_dir))
-    source = D.cleansed_drop_lines(D.ingest_sales_drops(lines))
-    merged = D.upsert_sales_corrections(target, source, D.first_deliveries(lines))
-    return merged.drop(*D.ORIGIN_COLUMNS)
+    """Merge the drop files into the stored silver sales table and return it."""
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    W.load_sales(spark, wh, read_feed(spark, tables_dir, "crm_sales_details"))
+    W.merge_sales_corrections(spark, wh, read_drop_lines(spark, tables_dir))
+    return wh.read("silver", "crm_sales_details").select(*S.SALES_COLUMNS)
 
 
 # ---- loads -----------------------------------------------------------------
@@ -462,6 +494,29 @@ def publish_gold(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
     return W.publish_gold(spark, wh, as_of, silver=silver_tables(spark, tables_dir, as_of))
 
 
+def _loaded_warehouse(spark: SparkSession, tables_dir: str, as_of: str) -> W.Warehouse:
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    W.load_silver(spark, wh, as_of, bronze=read_feeds(spark, tables_dir))
+    W.publish_gold(spark, wh, as_of)
+    return wh
+
+
+def daily_warehouse_update(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Take all drop files into a loaded warehouse; lines and sales per month before and after."""
+    return W.daily_update(spark, _loaded_warehouse(spark, tables_dir, as_of), read_drop_lines(spark, tables_dir), as_of)
+
+
+def run_quality_checks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Violations per quality check after a warehouse load."""
+    return W.run_quality_checks(spark, _loaded_warehouse(spark, tables_dir, as_of), read_feeds(spark, tables_dir), as_of)
+
+
+def published_gold_overview(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Headline measures and sorted breakdowns, answered from the stored gold tables."""
+    g = W.published_gold(_loaded_warehouse(spark, tables_dir, as_of))
+    return A.overview(g.fact, g.products, g.customers)
+
+
 # ---- returns ---------------------------------------------------------------
 
 

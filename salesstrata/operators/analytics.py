@@ -11,6 +11,7 @@ per year, month, category or top-k candidate).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from salesstrata import DEFAULT_AS_OF
 from salesstrata.functions.expressions import iavg, idiv, match_key, percent_text, year_diff
 from salesstrata.operators.cleanse import as_date
-from salesstrata.operators.gold import broadcast_if_small
+from salesstrata.operators.gold import broadcast_if_small, dense_keys
 
 
 def _by_key(fact: DataFrame, key: str, *aggs: Column) -> DataFrame:
@@ -110,7 +111,7 @@ def order_counts(fact: DataFrame) -> DataFrame:
 def dimension_counts(prod: DataFrame, cust: DataFrame) -> DataFrame:
     return single_row(
         (prod.agg(F.count("product_name").alias("total_product")), ["total_product"]),
-        (cust.agg(F.count("customer_key").alias("total_customer")), ["total_customer"]),
+        (cust.agg(F.count(F.lit(1)).alias("total_customer")), ["total_customer"]),
     )
 
 
@@ -165,15 +166,15 @@ def kpi_summary(fact: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
 
 
 def customers_by_country(cust: DataFrame) -> DataFrame:
-    return cust.groupBy("country").agg(F.count("customer_key").alias("total_customers"))
+    return cust.groupBy("country").agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 def customers_by_gender(cust: DataFrame) -> DataFrame:
-    return cust.groupBy("gender").agg(F.count("customer_key").alias("total_customers"))
+    return cust.groupBy("gender").agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 def products_by_category(prod: DataFrame) -> DataFrame:
-    return prod.groupBy("category").agg(F.count("product_key").alias("total_products"))
+    return prod.groupBy("category").agg(F.count(F.lit(1)).alias("total_products"))
 
 
 def avg_cost_by_category(prod: DataFrame) -> DataFrame:
@@ -221,6 +222,68 @@ def revenue_by_country_category(fact: DataFrame, prod: DataFrame, cust: DataFram
     )
 
 
+def products_bought_together(sales: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Pairs of products found together in at least ``min_orders`` orders, with their lift.
+
+    Products that are in fewer orders themselves cannot be in such a pair and
+    are left out before orders are joined with themselves.
+    """
+    bought = (
+        sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+        .select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product"))
+        .distinct()
+    )
+    all_orders = sales.filter(F.col("sls_prd_key").isNotNull()).agg(F.count_distinct("sls_ord_num"))
+    popular = bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    items = bought.join(popular, "product")
+    a = items.select("order", F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = items.select("order", F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
+    pairs = (
+        a.join(b, "order")
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .filter(F.col("orders_together") >= min_orders)
+    )
+    lift = F.col("orders_together") * all_orders.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def overview(fact: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
+    """The headline measures and all breakdowns in one table, each sorted by its measure.
+
+    Positions come from dense keys over all reports, less the keys of the
+    reports before, so that a long report is not numbered in one task.
+    """
+    reports = {
+        "kpi_summary": kpi_summary(fact, prod, cust),
+        "customers_by_country": customers_by_country(cust),
+        "customers_by_gender": customers_by_gender(cust),
+        "products_by_category": products_by_category(prod),
+        "avg_cost_by_category": avg_cost_by_category(prod),
+        "revenue_by_category": revenue_by_category(fact, prod),
+        "revenue_by_customer": revenue_by_customer(fact, cust),
+        "items_by_country": items_by_country(fact, cust),
+    }
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(
+                F.lit(name).alias("report"),
+                F.col(df.columns[0]).cast("string").alias("group_value"),
+                F.col(df.columns[-1]).cast("bigint").alias("measure_value"),
+            )
+            for name, df in reports.items()
+        ],
+    )
+    order = [F.col("report").asc(), F.col("measure_value").desc_nulls_last(), F.col("group_value").asc_nulls_first()]
+    numbered = dense_keys(rows, order, "number")
+    firsts = numbered.groupBy("report").agg(F.min("number").alias("first"))
+    return numbered.join(F.broadcast(firsts), "report").select(
+        "report", (F.col("number") - F.col("first") + 1).alias("position"), "group_value", "measure_value"
+    )
+
+
 # ---- time series -----------------------------------------------------------
 
 

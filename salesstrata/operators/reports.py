@@ -58,7 +58,7 @@ def age_group(age: Column, unknown_label: str = AGE_GROUP_OTHER) -> Column:
 
 def product_cost_segments(prod: DataFrame) -> DataFrame:
     return prod.groupBy(cost_range(F.col("cost")).alias("cost_range")).agg(
-        F.count("product_key").alias("total_products")
+        F.count(F.lit(1)).alias("total_products")
     )
 
 
@@ -166,19 +166,21 @@ def report_by_segment(report: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales_by_segment(fact: DataFrame, report: DataFrame) -> DataFrame:
+def monthly_sales_by_segment(fact: DataFrame, report: DataFrame, cust: DataFrame | None = None) -> DataFrame:
     """Monthly sales per customer segment, segments taken from the customer report.
 
     Lines are first summed per (customer, month); a customer counts once per
     month there, so the distinct-customer count becomes a plain count after
     the segment lookup, which joins customer-months instead of sales lines.
+    The report has at most one row per customer of ``cust``, whose known size
+    saves running the report once more to count it.
     """
     per_cust_month = (
         fact.filter(F.col("order_date").isNotNull())
         .groupBy("customer_key", F.trunc("order_date", "month").alias("order_date"))
         .agg(F.sum("sales_amount").alias("__s"), F.sum("quantity").alias("__q"))
     )
-    seg = broadcast_if_small(report.select(F.col("customer_key").alias("__ck"), "customer_segment"))
+    seg = broadcast_if_small(report.select(F.col("customer_key").alias("__ck"), "customer_segment"), sized_by=cust)
     joined = per_cust_month.join(seg, F.col("customer_key").eqNullSafe(F.col("__ck")), "left")
     return joined.groupBy("order_date", "customer_segment").agg(
         F.sum("__s").cast("bigint").alias("total_sales"),

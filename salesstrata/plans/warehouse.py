@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesstrata import DEFAULT_AS_OF
+from salesstrata.operators import drops as D
 from salesstrata.operators import gold as G
+from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import silver as S
 from salesstrata.sources.feeds import FEEDS, read_csv_feed
@@ -44,7 +46,12 @@ AUDIT_SCHEMA = (
 COMMIT_SCHEMA = (
     "layer string, load_id string, batch_id string, committed_at timestamp_ntz, tables array<string>"
 )
-MERGED_FILES_SCHEMA = "file_name string, file_time timestamp_ntz"
+# Bronze tables that each load of drop files appends to.
+DROP_SCHEMAS = {
+    "sales_drops": ", ".join(f"{name} {kind}" for name, kind in D.DROP_FIELD_TYPES) + ", file_name string, line_no int",
+    "sales_quarantine": "file_name string, line_no int, line string, reason string",
+    "sales_drop_files": "file_name string, file_time timestamp_ntz",
+}
 BATCH_SCHEMA = (
     "batch_id string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds double, status string"
 )
@@ -126,6 +133,8 @@ class Warehouse:
 
     def commit_together(self, batch: Batch) -> None:
         """Publish all layers of a run at once: its commit rows are one file."""
+        if not batch.loads:
+            return
         now = _now()
         rows = [(layer, load_id, batch.batch_id, now, tables) for layer, (load_id, tables) in batch.loads.items()]
         append_rows(self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
@@ -150,16 +159,21 @@ class Warehouse:
             raise LoadError(f"no committed {layer}.{table} under {self.root}")
         return self.spark.read.parquet(self.table_path(layer, table, load_id))
 
-    def read_or_empty(self, layer: str, table: str, schema: str) -> DataFrame:
-        """Like ``read``, but an empty table when no commit has published it yet."""
-        if self.current_load(layer, table) is None:
-            return self.spark.createDataFrame([], schema)
-        return self.read(layer, table)
+    def read_all(self, layer: str, table: str, batch: Batch | None = None) -> DataFrame:
+        """The rows of all committed loads of a drop table, and of ``batch``'s own load."""
+        published = self.commits().filter((F.col("layer") == layer) & F.array_contains("tables", table))
+        loads = {r["load_id"] for r in published.select("load_id").collect()}
+        if batch and table in batch.loads.get(layer, ("", []))[1]:
+            loads.add(batch.loads[layer][0])
+        if not loads:
+            return self.spark.createDataFrame([], DROP_SCHEMAS[table])
+        paths = [self.table_path(layer, table, load_id) for load_id in sorted(loads)]
+        return self.spark.read.schema(DROP_SCHEMAS[table]).parquet(*paths)
 
     def tables(self, layer: str, names, batch: Batch | None = None) -> dict[str, DataFrame]:
         """Tables of a layer as ``batch`` wrote them, else as last committed."""
-        load_id = batch.loads[layer][0] if batch and layer in batch.loads else None
-        return {n: self.read(layer, n, load_id) for n in names}
+        load_id, written = batch.loads.get(layer, (None, [])) if batch else (None, [])
+        return {n: self.read(layer, n, load_id if n in written else None) for n in names}
 
     # ---- audit -------------------------------------------------------------
 
@@ -408,41 +422,157 @@ def published_gold(wh: Warehouse) -> G.Gold:
     return G.Gold(cust, prod, wh.read("gold", "fact_sales", load_id))
 
 
+# ---- daily drops -----------------------------------------------------------
+
+
+def _drop_layer(wh: Warehouse, drop_lines: DataFrame, batch: Batch) -> dict[str, int]:
+    """Append the files not taken in before to the bronze drop tables."""
+    known = wh.read_all("bronze", "sales_drop_files", batch)
+    new_files = D.first_deliveries(drop_lines).join(known.select("file_name"), "file_name", "left_anti")
+    if new_files.isEmpty():
+        return {}
+    lines = drop_lines.join(G.broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi")
+    builders = {
+        "sales_drops": lambda: D.ingest_sales_drops(lines),
+        "sales_quarantine": lambda: D.quarantine_sales_lines(lines),
+        "sales_drop_files": lambda: new_files,
+    }
+    return _load_layer(wh, "bronze", builders, batch)
+
+
+def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
+    """Merge the stored drop lines that silver sales do not hold yet.
+
+    The list of merged files counts only while it belongs to the current
+    sales table: after a reload of silver all stored files are merged again.
+    """
+    sales_load = wh.current_load("silver", "crm_sales_details")
+    if wh.current_load("silver", "sales_merged_files") == sales_load:
+        merged_files = wh.read("silver", "sales_merged_files", sales_load)
+    else:
+        merged_files = wh.spark.createDataFrame([], DROP_SCHEMAS["sales_drop_files"])
+    files = wh.read_all("bronze", "sales_drop_files", batch)
+    new_files = files.join(merged_files.select("file_name"), "file_name", "left_anti")
+    if new_files.isEmpty():
+        return {}
+    source = D.cleansed_drop_lines(
+        wh.read_all("bronze", "sales_drops", batch).join(
+            G.broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi"
+        )
+    )
+    target = D.with_origin(wh.read("silver", "crm_sales_details", sales_load))
+    merged = D.upsert_sales_corrections(target, source, new_files)
+    builders = {
+        "crm_sales_details": lambda: merged.select(*S.SALES_COLUMNS, S.load_stamp(loaded_at)),
+        "sales_merged_files": lambda: merged_files.unionByName(new_files),
+    }
+    return _load_layer(wh, "silver", builders, batch)
+
+
+def load_drops(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame) -> DataFrame:
+    """Append new drop files to bronze: typed lines, quarantined lines and the list of files.
+
+    A file name taken in before is skipped.  Read the tables with
+    ``wh.read_all``.  Returns rows written per table, none if no file is new.
+    """
+    return _run_batch(wh, lambda batch: _counts_frame(spark, list(_drop_layer(wh, drop_lines, batch).items()), False))
+
+
+def load_sales(spark: SparkSession, wh: Warehouse, sales: DataFrame) -> DataFrame:
+    """Cleanse raw sales lines into the silver sales table; other tables stay."""
+    builders = {"crm_sales_details": lambda: S.silver_sales(sales)}
+    return _run_batch(wh, lambda batch: _counts_frame(spark, list(_load_layer(wh, "silver", builders, batch).items()), False))
+
+
 def merge_sales_corrections(
     spark: SparkSession,
     wh: Warehouse,
     drop_lines: DataFrame,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Merge the valid lines of new drop files into the stored silver sales table.
-
-    Lines of first deliveries not merged before are cleansed and merged on
-    (order number, product key): the latest file's rows replace a key's
-    rows, other keys stay, lines without a full key are appended.  The new
-    sales table and the updated list of merged files are published in one
-    commit, so repeating a source changes nothing and a failure changes
-    nothing.  Returns rows written per table.
+    """Take in new drop files and merge their valid lines into the stored silver sales.
+
+    Lines are merged on (order number, product key): the latest file's rows
+    replace a key's rows, other keys stay, lines without a full key are
+    appended.  Bronze drops, silver sales and the list of merged files are
+    published by one commit, so repeating a source changes nothing and a
+    failure changes nothing.  After a reload of silver the next merge brings
+    all corrections back.  Returns rows written per table.
+    """
+    def steps(batch: Batch) -> DataFrame:
+        counts = _drop_layer(wh, drop_lines, batch) | _merge_layer(wh, batch, loaded_at)
+        return _counts_frame(spark, list(counts.items()), False)
+    return _run_batch(wh, steps, together=True)
+
+
+def _monthly_lines(fact: DataFrame, when: str) -> DataFrame:
+    return fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias(f"lines_{when}"), F.coalesce(F.sum("sales_amount"), F.lit(0)).alias(f"sales_{when}")
+    )
+
+
+def daily_update(
+    spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring a published warehouse up to date with new drop files, bronze to gold.
+
+    All tables are published by one commit, and files taken in before change
+    nothing.  Returns lines and sales per order month before and after.
     """
-    from salesstrata.operators import drops as D
+    before = wh.read("gold", "fact_sales")
 
     def steps(batch: Batch) -> DataFrame:
-        merged_files = wh.read_or_empty("silver", "sales_merged_files", MERGED_FILES_SCHEMA)
-        deliveries = D.first_deliveries(drop_lines)
-        new_files = deliveries.join(merged_files.select("file_name"), "file_name", "left_anti")
-        if new_files.isEmpty():
-            return _counts_frame(spark, [("crm_sales_details", wh.read("silver", "crm_sales_details").count())], False)
-        source = D.cleansed_drop_lines(
-            D.ingest_sales_drops(drop_lines).join(G.broadcast_if_small(new_files.select("file_name")),
-                                                  "file_name", "left_semi")
+        _drop_layer(wh, drop_lines, batch)
+        after = before
+        if _merge_layer(wh, batch):
+            _gold_layer(spark, wh, as_of, None, batch)
+            after = wh.tables("gold", ["fact_sales"], batch)["fact_sales"]
+        both = _monthly_lines(before, "before").unionByName(_monthly_lines(after, "after"), allowMissingColumns=True)
+        measures = ["lines_before", "lines_after", "sales_before", "sales_after"]
+        return both.groupBy("order_month").agg(
+            *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
         )
-        target = wh.read("silver", "crm_sales_details")
-        merged = D.upsert_sales_corrections(D.with_origin(target), source, new_files)
-        stamped = merged.select(*S.SALES_COLUMNS, S.load_stamp(loaded_at))
-        builders = {
-            "crm_sales_details": lambda: stamped,
-            "sales_merged_files": lambda: merged_files.unionByName(new_files),
-        }
-        counts = _load_layer(wh, "silver", builders, batch)
-        return _counts_frame(spark, list(counts.items()), False)
+
+    return _run_batch(wh, steps, together=True)
+
+
+# ---- quality ---------------------------------------------------------------
+
+
+def run_quality_checks(
+    spark: SparkSession, wh: Warehouse, raw: Mapping[str, DataFrame], as_of: str | dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run every quality check over the raw feeds and the current warehouse tables.
+
+    The offending rows of each check stay in the warehouse as a table of
+    layer ``quality`` under the check's name.  Returns the number of
+    violations per check.
+    """
+    silver = wh.tables("silver", S.SILVER_TABLES)
+    gold = wh.tables("gold", GOLD_TABLES)
+    cust, prod, fact = gold["dim_customers"], gold["dim_products"], gold["fact_sales"]
+    names = ["cst_key", "cst_firstname", "cst_lastname"]
+    checks = {
+        "check_customer_ids": lambda: Q.check_repeated_keys(raw["crm_cust_info"], "cst_id"),
+        "check_product_ids": lambda: Q.check_repeated_keys(raw["crm_prd_info"], "prd_id"),
+        "check_whitespace": lambda: Q.check_leading_spaces(raw["crm_cust_info"], names),
+        "check_category_whitespace": lambda: Q.check_leading_spaces(raw["erp_px_cat_g1v2"], ["cat", "subcat", "maintenance"]),
+        "check_negative_cost": lambda: Q.check_negative_cost(silver["crm_prd_info"]),
+        "check_validity_order": lambda: Q.check_validity_order(silver["crm_prd_info"]),
+        "check_int_dates": lambda: Q.check_int_dates(raw["crm_sales_details"]),
+        "check_order_dates": lambda: Q.check_order_dates(silver["crm_sales_details"]),
+        "check_sales_consistency": lambda: Q.check_sales_consistency(silver["crm_sales_details"]),
+        "check_birthdates": lambda: Q.check_birthdates(silver["erp_cust_az12"], as_of),
+        "check_surrogate_keys": lambda: Q.check_surrogate_keys(
+            {"dim_customers": (cust, "customer_key"), "dim_products": (prod, "product_key")}
+        ),
+        "check_fact_orphans": lambda: Q.check_fact_orphans(fact),
+        "check_natural_key_fanout": lambda: Q.check_natural_key_fanout(cust, prod),
+    }
+
+    def steps(batch: Batch) -> DataFrame:
+        found = _load_layer(wh, "quality", checks, batch)
+        rows = [(name, n, n == 0) for name, n in found.items()]
+        return spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
 
     return _run_batch(wh, steps)
