@@ -1,7 +1,7 @@
 """Cleansing steps: each takes a DataFrame and column names and returns a DataFrame.
 
 The steps are narrow projections except ``dedup_latest`` (one aggregation on
-the key) and ``derive_validity_end`` (one window on the raw product key).
+the key) and ``derive_validity_end`` (a look-ahead over ranges of the raw key).
 """
 
 from __future__ import annotations
