@@ -22,10 +22,15 @@ ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}(?![-\d])"
 DAY_DATE = r"\d{1,2}[./]\d{1,2}[./]\d{4}(?!\d)"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![-\d])"
-CARD = r"\d(?:[ -]?\d){12,18}(?![-\d])"
 PHONE = r"\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![-\d])"
-PHONE_ABROAD = r"\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?![-\d])"
-FOUND = rf"(?<![A-Za-z0-9._%+-])(?:{'|'.join([EMAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, CARD, PHONE, PHONE_ABROAD])})"
+PHONE_ABROAD = rf"\+\d{{1,3}}(?:(?! {ADDRESS})[ .-]?\(?\d{{1,4}}\)?){{2,5}}(?![-\d])"
+START = r"(?<![A-Za-z0-9._%+-])"
+BEFORE_CARDS, AFTER_CARDS = [EMAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL], [PHONE, PHONE_ABROAD]
+
+# Cards in one run or in the groups printed on them; a short number may follow.
+CARD = r"(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d|-(?!\d{1,4}(?![-\w])))"
+# Cards in any other groups, but not where a telephone number in groups begins.
+LOOSE_CARD = r"(?!(?:\d{1,3}[ -])?\d{3}[ -]\d{3}[ -]\d{4}(?![-\d]))\d(?:[ -]?\d){12,18}(?!\.?\d|-)"
 
 # Dates from FIRST_DAY on; their number is the product of the two halves' sizes.
 FIRST_DAY = "1900-01-01"
@@ -111,6 +116,31 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-_luhn_sum(digits), F.lit(10)).cast("string")
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    right = _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+    return F.length(digits).between(13, 19) & right
+
+
+def _patterns(text: Column) -> Column:
+    """The pattern of all personal values in a text.
+
+    No pattern can tell a card from a card and the number after it, so the
+    cards with a right check digit are looked up first and named one by one.
+    """
+
+    def named(usual: Column) -> Column:
+        loose = F.filter(F.regexp_extract_all(text, F.lit(START + LOOSE_CARD), F.lit(0)), _is_card)
+        return F.array_distinct(F.concat(usual, F.filter(loose, lambda v: ~F.exists(usual, lambda u: v.contains(u)))))
+
+    # Looking ahead finds cards that begin inside another row of numbers, too.
+    usual = F.filter(F.regexp_extract_all(text, F.lit(f"{START}(?=({CARD}))"), F.lit(1)), _is_card)
+    cards = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), _once(usual, named))
+    before, after = "|".join(BEFORE_CARDS), "|".join(AFTER_CARDS)
+    with_cards = F.concat(F.lit(f"{START}(?:{before}|(?:"), F.array_join(cards, "|"), F.lit(rf")(?!\d)|{after})"))
+    return F.when(F.size(cards) > 0, with_cards).otherwise(f"{START}(?:{before}|{after})")
+
+
 def _card(value: Column, key: str) -> Column:
     body = permuted_text(F.substring(_digits(value), F.lit(1), F.length(_digits(value)) - 1), key)
     return _in_format(value, _once(body, lambda b: F.concat(b, _check_digit(b))))
@@ -152,8 +182,6 @@ def pseudonym(value: Column, key: str) -> Column:
 
     def by_kind(v: Column) -> Column:
         digits = _digits(v)
-        last = F.substring(digits, -1, 1)
-        is_card = F.length(digits).between(13, 19) & (_check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == last)
         day = _day(v)
         in_range = F.date_diff(day, F.lit(FIRST_DAY).cast("date")).between(0, DATE_HALVES[0] * DATE_HALVES[1] - 1)
         octets = F.forall(F.split(v, r"\."), lambda p: p.cast("int") <= 255)
@@ -161,7 +189,7 @@ def pseudonym(value: Column, key: str) -> Column:
             F.when(v.contains("@"), F.concat(permuted_text(F.substring_index(v, "@", 1), key), F.lit("@"), F.substring_index(v, "@", -1)))
             .when(v.rlike(f"^{ADDRESS}$"), F.when(octets, _address(v, key)).otherwise(v))
             .when(v.rlike(f"^(?:{ISO_DATE}|{DAY_DATE})$"), F.when(in_range, _date(v, day, key)).otherwise(v))
-            .when(is_card, _card(v, key))
+            .when(_is_card(v), _card(v, key))
             .when(v.rlike(f"^(?:{SOCIAL}|{PHONE}|{PHONE_ABROAD})$"), _in_format(v, permuted_text(digits, key)))
             .otherwise(v)
         )
@@ -178,14 +206,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     # Most texts hold neither a digit nor an address and are passed on.
     may_hold = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
-    values = F.when(may_hold, F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    values = F.when(may_hold, F.regexp_extract_all("text", "__pattern", F.lit(0))).otherwise(F.array().cast("array<string>"))
 
     def rebuilt(pair: Column) -> Column:
-        between = F.split(pair["text"], FOUND)
+        between = F.split(pair["text"], pair["pattern"])
         both = F.zip_with(between, pair["new"], lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
         return F.array_join(both, "")
 
-    found = docs.withColumn("__old", values).withColumn("__new", F.transform("__old", lambda v: pseudonym(v, key)))
+    found = docs.withColumn("__pattern", F.when(may_hold, _patterns(F.col("text")))).withColumn("__old", values).withColumn("__new", F.transform("__old", lambda v: pseudonym(v, key)))
     changed = F.size(F.filter(F.zip_with("__old", "__new", lambda a, b: a != b), lambda c: c))
-    text = F.when(F.size("__new") > 0, _once(F.struct("text", F.col("__new").alias("new")), rebuilt)).otherwise(F.col("text"))
-    return found.withColumn("replaced", changed).withColumn("text", text).drop("__old", "__new")
+    text = F.when(F.size("__new") > 0, _once(F.struct("text", F.col("__pattern").alias("pattern"), F.col("__new").alias("new")), rebuilt)).otherwise(F.col("text"))
+    return found.withColumn("replaced", changed).withColumn("text", text).drop("__pattern", "__old", "__new")

@@ -34,6 +34,30 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     assert "@mail.example.com!" in new[4].text
 
 
+def test_values_before_other_numbers_change(spark):
+    # The personal data in these texts is made up for the test.
+    values = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "411111 1111111111"]
+    values += ["555-123-4567", "5551234567", "+44 20 7946 0958"]
+    after = ["190.137.223.204", "123", "12 times", "123 Main Street", "1980-02-29"]
+    texts = [f"{v} {a}" for v in values[:4] + values[5:] for a in after] + values
+    texts += ["2024 4111 1111 1111 1111", "12 4111111111111111", "4111111111111111-123"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    new = {texts[r.i]: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for value in values[:4] + values[5:]:
+        alone = new[value].text
+        assert alone != value
+        for other in after:
+            row = new[f"{value} {other}"]
+            if value.startswith("+") and other[0] == "1" and other != after[0]:
+                assert value not in row.text
+                continue
+            assert row.text.startswith(f"{alone} ") and row.replaced == 1 + (other in (after[0], after[4])), row
+            assert row.text.endswith(f" {other}") == (row.replaced == 1)
+    assert new[values[4]].replaced == 1
+    assert new[texts[-3]].text == f"2024 {new[values[1]].text}"
+    assert new[texts[-2]].text == f"12 {new[values[0]].text}" and new[texts[-1]].text == f"{new[values[0]].text}-123"
+
+
 def test_numbers_are_permuted(spark):
     from pyspark.sql import functions as F
 
