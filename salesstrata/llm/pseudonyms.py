@@ -146,20 +146,31 @@ def _card(value: Column, key: str) -> Column:
     return _in_format(value, _once(body, lambda b: F.concat(b, _check_digit(b))))
 
 
+def _read_day(value: Column, day: int, month: int) -> Column:
+    """The date of a value with the year last, or null if there is none."""
+    parts = F.split(value, "[./]")
+    return F.try_to_date(F.concat_ws("-", parts[2], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")), "yyyy-MM-dd")
+
+
+def _is_month_first(value: Column) -> Column:
+    """Whether a value with slashes is no date unless its month comes first."""
+    return value.contains("/") & _read_day(value, 0, 1).isNull()
+
+
 def _day(value: Column) -> Column:
     """The date that a value writes, or null if there is none."""
-    day_first = F.split(value, "[./]")
-    return F.when(value.rlike("-"), F.try_to_date(value, "yyyy-MM-dd")).otherwise(
-        F.try_to_date(F.concat_ws("-", day_first[2], F.lpad(day_first[1], 2, "0"), F.lpad(day_first[0], 2, "0")), "yyyy-MM-dd")
-    )
+    year_last = F.when(_is_month_first(value), _read_day(value, 1, 0)).otherwise(_read_day(value, 0, 1))
+    return F.when(value.rlike("-"), F.try_to_date(value, "yyyy-MM-dd")).otherwise(year_last)
 
 
 def _date(value: Column, day: Column, key: str) -> Column:
     number = F.date_diff(day, F.lit(FIRST_DAY).cast("date"))
     other = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(number, DATE_HALVES, key).cast("int"))
     mark = F.substring(F.regexp_replace(value, "[0-9]", ""), 1, 1)
-    return F.when(value.rlike("-"), F.date_format(other, "yyyy-MM-dd")).otherwise(
-        F.replace(F.date_format(other, "dd.MM.yyyy"), F.lit("."), mark)
+    return (
+        F.when(value.rlike("-"), F.date_format(other, "yyyy-MM-dd"))
+        .when(_is_month_first(value), F.date_format(other, "MM/dd/yyyy"))
+        .otherwise(F.replace(F.date_format(other, "dd.MM.yyyy"), F.lit("."), mark))
     )
 
 

@@ -58,6 +58,14 @@ def test_values_before_other_numbers_change(spark):
     assert new[texts[-2]].text == f"12 {new[values[0]].text}" and new[texts[-1]].text == f"{new[values[0]].text}-123"
 
 
+def test_dates_with_the_month_first_change(spark):
+    texts = ["12/31/1999", "31/12/1999", "1999-12-31", "13/31/1999", "12.31.1999"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("i").collect()]
+    year, month, day = new[2].split("-")
+    assert new == [f"{month}/{day}/{year}", f"{day}/{month}/{year}", new[2], *texts[3:]] and new[2] != texts[2]
+
+
 def test_numbers_are_permuted(spark):
     from pyspark.sql import functions as F
 
