@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesstrata.llm.tables import sampled, text_batches
+from salesstrata.llm.tables import text_batches
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -30,8 +31,7 @@ CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
 DIGIT = re.compile("[0-9]")
 BEFORE, AFTER = 24, 8
 
-# Expected number of texts searched for examples, and examples of each label.
-LEARNING_TEXTS = 20_000
+# Examples of each label.
 EXAMPLES = 1500
 
 # The network: symbols are ASCII codes, counted from 128 on inside the candidate.
@@ -128,32 +128,56 @@ def _apart(spans: list[tuple[int, int]], found: list[tuple[int, int, int]]) -> l
     return [not ((taken[:, 0] < end) & (taken[:, 1] > start)).any() for start, end in spans]
 
 
-def learn(docs: DataFrame, texts: int = LEARNING_TEXTS) -> CharacterNetwork | None:
-    """A network trained on candidates in about ``texts`` documents, labelled by the patterns.
+class Examples:
+    """Of all examples added with a label, the ``EXAMPLES`` different ones with the smallest hashes."""
 
-    At most ``EXAMPLES`` candidates of each label are used, picked by a hash.
-    Gives None if the documents hold no secrets or nothing else to tell them
-    from.
+    def __init__(self) -> None:
+        self.kept: dict[int, set[tuple[int, bytes]]] = {}
+        self.limits: dict[int, int] = {}
+
+    def add(self, label: int, text: str, start: int, end: int) -> None:
+        mark = crc32(text[max(0, start - BEFORE) : end + AFTER].encode("ascii", "replace"))
+        if mark <= self.limits.get(label, mark):
+            kept = self.kept.setdefault(label, set())
+            kept.add((mark, symbols(text, start, end).astype(np.uint8).tobytes()))
+            if len(kept) >= 2 * EXAMPLES:
+                self.kept[label] = {*sorted(kept)[:EXAMPLES]}
+                self.limits[label] = max(self.kept[label])[0]
+
+    def rows(self) -> list[tuple[int, int, bytes]]:
+        return [(label, *example) for label, kept in self.kept.items() for example in sorted(kept)[:EXAMPLES]]
+
+
+def learn(docs: DataFrame) -> CharacterNetwork | None:
+    """A network trained on candidates in the documents, labelled by the patterns.
+
+    All documents are searched, so that rare secrets are found; at most
+    ``EXAMPLES`` candidates of each label are used, picked by a hash.  Gives
+    None if the documents hold no secrets or nothing else to tell them from.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        some = Examples()
         for batch in batches:
-            rows = []
             for text in batch.text:
                 found = by_patterns(text)
                 other = candidates(text)
-                rows += [(1, symbols(text, s, e).tobytes()) for s, _, e in found]
-                rows += [(0, symbols(text, *span).tobytes()) for span, apart in zip(other, _apart(other, found), strict=True) if apart]
-            yield pd.DataFrame(rows, columns=["label", "x"])
-
-    chosen = sampled(text_batches(docs).select("doc_id", "text"), "doc_id", texts / max(1, docs.count())).where("text is not null")
-    found = chosen.select("text").mapInPandas(examples, "label int, x binary").distinct()
-    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy(F.xxhash64("x"), "x").limit(EXAMPLES).collect()]
+                for start, _, end in found:
+                    some.add(1, text, start, end)
+                for (start, end), apart in zip(other, _apart(other, found), strict=True):
+                    if apart:
+                        some.add(0, text, start, end)
+        yield pd.DataFrame(some.rows(), columns=["label", "mark", "x"])
+
+    texts = text_batches(docs).select("text").where("text is not null")
+    found = texts.mapInPandas(examples, "label int, mark bigint, x binary").distinct().persist()
+    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("mark", "x").limit(EXAMPLES).collect()]
+    found.unpersist()
     labels = np.array([r.label for r in rows])
     if len({*labels.tolist()}) < 2:
         return None
     network = CharacterNetwork()
-    network.fit([np.frombuffer(r.x, np.int64) for r in rows], labels)
+    network.fit([np.frombuffer(r.x, np.uint8).astype(np.int64) for r in rows], labels)
     return network
 
 

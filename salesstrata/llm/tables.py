@@ -36,9 +36,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of the documents that models never learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
-def sampled(df: DataFrame, key: str, share: float) -> DataFrame:
-    """About ``share`` of the rows, the same ones on every run, by a hash of ``key``."""
-    slots = 1 << 30
-    return df if share >= 1 else df.where(F.pmod(F.xxhash64(key), F.lit(slots)) < int(share * slots))
