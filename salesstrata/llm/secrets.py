@@ -1,7 +1,7 @@
 """Finding credentials in texts by patterns and a character convolutional network.
 
 Patterns find assignments to well-known names, access key ids and long
-hexadecimal keys.  Every other run of key characters with a digit in it is a
+hexadecimal keys.  Every other run of at least eight key characters is a
 candidate too: a small network reads its characters and those around it, after
 learning from what the patterns find and what they leave.
 """
@@ -27,12 +27,16 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "model")
 
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 DIGIT = re.compile("[0-9]")
 BEFORE, AFTER = 24, 8
 
-# Examples of each label.
+# Examples of each group: secrets, and other candidates without and with a
+# digit, as the few with one would hardly be among the many words.
 EXAMPLES = 1500
+WORD, NUMBER, SECRET = GROUPS = range(3)
+# Candidates that the network reads at once.
+READ_AT_ONCE = 2000
 
 # The network: symbols are ASCII codes, counted from 128 on inside the candidate.
 SYMBOLS, WIDTH, FILTERS, STEPS, RATE = 256, 5, 16, 120, 0.05
@@ -55,7 +59,7 @@ def by_patterns(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text)] if DIGIT.search(text) else []
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
 def symbols(text: str, start: int, end: int) -> np.ndarray:
@@ -67,6 +71,18 @@ def symbols(text: str, start: int, end: int) -> np.ndarray:
     return np.pad(codes, WIDTH - 1)
 
 
+def all_symbols(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``symbols`` of many candidates of one text in a row, and the length of each."""
+    codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
+    start, end = np.array(spans, np.int64).T
+    first, last = np.maximum(start - BEFORE, 0), np.minimum(end + AFTER, len(codes))
+    sizes = last - first + 2 * (WIDTH - 1)
+    at = np.arange(sizes.sum()) + np.repeat(first - (WIDTH - 1) - np.cumsum(sizes) + sizes, sizes)
+    start, end, first, last = (np.repeat(x, sizes) for x in (start, end, first, last))
+    around = np.where((at >= first) & (at < last), codes[np.clip(at, 0, len(codes) - 1)], 0)
+    return around + SYMBOLS // 2 * ((at >= start) & (at < end)), sizes
+
+
 class CharacterNetwork:
     """One convolution over characters, its strongest response anywhere, and a logistic output."""
 
@@ -89,6 +105,21 @@ class CharacterNetwork:
     def is_secret(self, rows: list[np.ndarray]) -> np.ndarray:
         return self.probability(self.logits(rows)) >= self.threshold
 
+    def secrets_among(self, text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Those of a text's candidates that are secrets."""
+        found = []
+        for i in range(0, len(spans), READ_AT_ONCE):
+            some = spans[i : i + READ_AT_ONCE]
+            codes, sizes = all_symbols(text, some)
+            values = sum(np.take(self.filters[k], codes[k : len(codes) - WIDTH + 1 + k], axis=0) for k in range(WIDTH))
+            # Every second stretch holds the windows that reach into the next candidate's symbols.
+            ends = np.cumsum(sizes)
+            stretches = np.stack([ends - sizes, ends - WIDTH + 1], axis=1).ravel()[:-1]
+            top = np.maximum(np.maximum.reduceat(values, stretches)[::2], 0)
+            secret = self.probability(top @ self.weights + self.bias) >= self.threshold
+            found += [span for span, is_one in zip(some, secret, strict=True) if is_one]
+        return found
+
     def probability(self, logits: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -30, 30)))
 
@@ -124,35 +155,37 @@ class CharacterNetwork:
 
 def _apart(spans: list[tuple[int, int]], found: list[tuple[int, int, int]]) -> list[bool]:
     """For each span whether it overlaps none of the findings."""
+    if not found:
+        return [True] * len(spans)
     taken = np.array([(s, e) for s, _, e in found], np.int64).reshape(-1, 2)
     return [not ((taken[:, 0] < end) & (taken[:, 1] > start)).any() for start, end in spans]
 
 
 class Examples:
-    """Of all examples added with a label, the ``EXAMPLES`` different ones with the smallest hashes."""
+    """Of all examples added to a group, the ``EXAMPLES`` different ones with the smallest hashes."""
 
     def __init__(self) -> None:
         self.kept: dict[int, set[tuple[int, bytes]]] = {}
         self.limits: dict[int, int] = {}
 
-    def add(self, label: int, text: str, start: int, end: int) -> None:
+    def add(self, group: int, text: str, start: int, end: int) -> None:
         mark = crc32(text[max(0, start - BEFORE) : end + AFTER].encode("ascii", "replace"))
-        if mark <= self.limits.get(label, mark):
-            kept = self.kept.setdefault(label, set())
+        if mark <= self.limits.get(group, mark):
+            kept = self.kept.setdefault(group, set())
             kept.add((mark, symbols(text, start, end).astype(np.uint8).tobytes()))
             if len(kept) >= 2 * EXAMPLES:
-                self.kept[label] = {*sorted(kept)[:EXAMPLES]}
-                self.limits[label] = max(self.kept[label])[0]
+                self.kept[group] = {*sorted(kept)[:EXAMPLES]}
+                self.limits[group] = max(self.kept[group])[0]
 
     def rows(self) -> list[tuple[int, int, bytes]]:
-        return [(label, *example) for label, kept in self.kept.items() for example in sorted(kept)[:EXAMPLES]]
+        return [(group, *example) for group, kept in self.kept.items() for example in sorted(kept)[:EXAMPLES]]
 
 
 def learn(docs: DataFrame) -> CharacterNetwork | None:
     """A network trained on candidates in the documents, labelled by the patterns.
 
     All documents are searched, so that rare secrets are found; at most
-    ``EXAMPLES`` candidates of each label are used, picked by a hash.  Gives
+    ``EXAMPLES`` candidates of each group are used, picked by a hash.  Gives
     None if the documents hold no secrets or nothing else to tell them from.
     """
 
@@ -163,17 +196,17 @@ def learn(docs: DataFrame) -> CharacterNetwork | None:
                 found = by_patterns(text)
                 other = candidates(text)
                 for start, _, end in found:
-                    some.add(1, text, start, end)
+                    some.add(SECRET, text, start, end)
                 for (start, end), apart in zip(other, _apart(other, found), strict=True):
                     if apart:
-                        some.add(0, text, start, end)
-        yield pd.DataFrame(some.rows(), columns=["label", "mark", "x"])
+                        some.add(NUMBER if DIGIT.search(text, start, end) else WORD, text, start, end)
+        yield pd.DataFrame(some.rows(), columns=["group", "mark", "x"])
 
     texts = text_batches(docs).select("text").where("text is not null")
-    found = texts.mapInPandas(examples, "label int, mark bigint, x binary").distinct().persist()
-    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("mark", "x").limit(EXAMPLES).collect()]
+    found = texts.mapInPandas(examples, "group int, mark bigint, x binary").distinct().persist()
+    rows = [r for group in GROUPS for r in found.where(F.col("group") == group).orderBy("mark", "x").limit(EXAMPLES).collect()]
     found.unpersist()
-    labels = np.array([r.label for r in rows])
+    labels = np.array([int(r.group == SECRET) for r in rows])
     if len({*labels.tolist()}) < 2:
         return None
     network = CharacterNetwork()
@@ -197,9 +230,7 @@ def find(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
                 for text, known in zip(texts, found, strict=True):
                     spans = candidates(text)
                     spans = [s for s, apart in zip(spans, _apart(spans, known), strict=True) if apart]
-                    if spans:
-                        secret = network.is_secret([symbols(text, *s) for s in spans])
-                        known += [(s, len(KINDS) - 1, e) for (s, e), is_one in zip(spans, secret, strict=True) if is_one]
+                    known += [(s, len(KINDS) - 1, e) for s, e in network.secrets_among(text, spans)]
             yield pd.Series([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(f)] for f in found])
 
     return text_batches(docs).withColumn("findings", F.pandas_udf(search, FINDINGS)("text"))
