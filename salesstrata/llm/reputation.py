@@ -9,16 +9,16 @@ even the upper end of what its host's outcomes allow is too low.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import cache
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 
-# Suffixes of two labels under which names are registered.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
-
 # A host is blocked if its share of good pages lies below LEAST_GOOD with a
 # distance of SIGMAS standard deviations.
 LEAST_GOOD = 0.5
@@ -54,15 +54,40 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _parents() -> dict[str, Column]:
-    labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")
-    three = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), F.lit(3)), ".")
-    long = two.isin(*TWO_LABEL_SUFFIXES)
-    return {"domain": F.when(long, three).otherwise(two), "suffix": F.when(long, two).otherwise(F.element_at(labels, -1))}
+def read_suffixes(lines: Iterable[str]) -> frozenset[str]:
+    """The rules of a public suffix list, also in the ASCII form that URLs use."""
+    rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    return frozenset(rules | {".".join(p if p.isascii() else f"xn--{p.encode('punycode').decode()}" for p in r.split(".")) for r in rules})
+
+
+@cache
+def public_suffixes() -> frozenset[str]:
+    """The rules of the public suffix list that comes with this package."""
+    return read_suffixes(Path(__file__).with_name("public_suffix_list.dat").read_text("utf-8").splitlines())
+
+
+def domain_and_suffix(host: str, suffixes: Collection[str]) -> tuple[str, str]:
+    """The registered domain of a host and the suffix that it is registered under."""
+    domain, tail = host, host
+    while "." in tail:
+        above = tail.partition(".")[2]
+        if f"!{tail}" in suffixes:
+            return tail, above
+        if tail in suffixes or f"*.{above}" in suffixes:
+            break
+        domain, tail = tail, above
+    return domain, tail
+
+
+def _parents(suffixes: Collection[str]) -> dict[str, Column]:
+    def parents(hosts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([domain_and_suffix(h, suffixes) for h in hosts], columns=["domain", "suffix"])
+
+    found = F.pandas_udf(parents, "domain string, suffix string")("host")
+    return {"domain": found["domain"], "suffix": found["suffix"]}
 
 
-def reputations(pages: DataFrame, good: Column) -> DataFrame:
+def reputations(pages: DataFrame, good: Column, suffixes: Collection[str]) -> DataFrame:
     """``host, expected, upper`` for every host of ``pages``.
 
     ``good`` is true or false for a page with a known outcome and null for
@@ -70,7 +95,7 @@ def reputations(pages: DataFrame, good: Column) -> DataFrame:
     ``upper`` the upper end of what the outcomes allow.  Without any outcome
     all hosts are expected to be good.
     """
-    level = pages.groupBy("host").agg(F.count(good).alias("n"), F.count_if(good).alias("x")).withColumns(_parents())
+    level = pages.groupBy("host").agg(F.count(good).alias("n"), F.count_if(good).alias("x")).withColumns(_parents(suffixes))
     tables = {"host": level}
     for child, parent in (("host", "domain"), ("domain", "suffix")):
         keys = [k for k in LEVELS[: LEVELS.index(parent) + 1]]
@@ -104,16 +129,17 @@ def _strength(table: DataFrame) -> float:
     return 1 / alike - 1
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], suffixes: Collection[str] | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, expected`` for every page.
 
     A fitting rule decides; its verdicts are also the outcomes from which the
     hosts of all other pages are judged.  A null URL has an empty host and
     path.  Only ``page_id`` and ``url`` are read, and repeated rows each get a
-    result.
+    result.  ``suffixes`` are the rules of a public suffix list, by default
+    those of ``public_suffixes``.
     """
     found = with_host_and_path(pages.select("page_id", "url")).withColumn("found", matching_rule(rules))
-    hosts = reputations(found, F.col("found.verdict") == ALLOW)
+    hosts = reputations(found, F.col("found.verdict") == ALLOW, public_suffixes() if suffixes is None else suffixes)
     by_host = F.when(F.col("upper") < LEAST_GOOD, BLOCK).otherwise(ALLOW)
     return found.join(hosts, "host").select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_host).alias("verdict"), "expected"

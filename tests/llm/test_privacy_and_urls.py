@@ -90,3 +90,11 @@ def test_hosts_with_bad_outcomes_are_blocked(spark):
     found = {r.page_id: r.verdict for r in reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()}
     assert [found[i] for i in (80, 81, 82)] == ["block", "allow", "allow"]
     assert reputation.judge(spark.createDataFrame([], "page_id bigint, url string"), rules).count() == 0
+
+
+def test_sites_under_one_public_suffix_are_not_one_domain(spark):
+    parents = {h: reputation.domain_and_suffix(h, reputation.public_suffixes()) for h in ("a.b.co.nz", "co.nz", "x.y.z.ck", "a.www.ck", "a.b.example", "")}
+    assert list(parents.values()) == [("b.co.nz", "co.nz"), ("co.nz", "co.nz"), ("y.z.ck", "z.ck"), ("www.ck", "ck"), ("b.example", "example"), ("", "")]
+    pages = spark.createDataFrame([("a.one.co.nz", True), ("b.one.co.nz", None), ("two.co.nz", False), ("three.co.nz", None)] * 9, "host string, good boolean")
+    found = {r.host: r.expected for r in reputation.reputations(pages, pages.good, reputation.public_suffixes()).collect()}
+    assert found["b.one.co.nz"] > found["three.co.nz"] > found["two.co.nz"]
