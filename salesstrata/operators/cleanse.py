@@ -124,20 +124,24 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
 
 
 def repaired_sales(sales: str, quantity: str, price: str) -> Column:
-    """Sales as quantity x |price| when raw sales is NULL, <= 0 or disagrees."""
+    """Sales as quantity x |price| when raw sales is NULL, <= 0 or disagrees.
+
+    A product too large for the column gives NULL: the amount is then unknown,
+    and the line stays.
+    """
     s, q, p = F.col(sales), F.col(quantity), F.col(price)
     expected = q.cast("bigint") * F.abs(p.cast("bigint"))
     return (
         F.when(s.isNull() | (s <= 0) | (s.cast("bigint") != expected), expected)
         .otherwise(s)
-        .cast("int")
+        .try_cast("int")
     )
 
 
 def repaired_price(sales: str, quantity: str, price: str) -> Column:
     """Price as raw sales div quantity when raw price is NULL or <= 0."""
     s, q, p = F.col(sales), F.col(quantity), F.col(price)
-    return F.when(p.isNull() | (p <= 0), idiv(s, q)).otherwise(p).cast("int")
+    return F.when(p.isNull() | (p <= 0), idiv(s, q)).otherwise(p).try_cast("int")
 
 
 def strip_id_prefix(c: str, prefix: str = "NAS") -> Column:

@@ -27,6 +27,9 @@ def test_sales_and_price_repair_truth_table(spark):
         ((-7, 2, None), (None, -3)),
         ((20, 0, None), (20, None)),
         ((20, 0, 10), (0, 10)),
+        # A product, and a quotient, that no int holds.
+        ((0, 100_000, 100_000), (None, 100_000)),
+        ((-(2**31), -1, None), (None, None)),
     ]
     df = spark.createDataFrame([c for c, _ in cases], "sls_sales int, sls_quantity int, sls_price int")
     got = df.select(

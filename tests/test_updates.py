@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesstrata import jobs
 from salesstrata.operators import analytics as A
+from salesstrata.operators import drops as D
 from salesstrata.operators import forecast
 from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
 from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds
+from salesstrata.streaming.drops import DropStore, daily_sales, start_drop_stream
 from tests.conftest import as_multiset
 
 
@@ -127,3 +131,21 @@ def test_column_profile_counts_nulls(spark):
     rows = Q.column_profile({"t": df}).collect()
     assert [(r[0], r[1]) for r in rows] == [("t", "a"), ("t", "b")]
     assert [r[-1] for r in rows] == [1, 2]
+
+
+def test_an_oversized_line_stops_no_load(spark, tmp_path):
+    # Made-up drop lines: the first one's amount fits no int, the second is sound.
+    texts = ["header", "SO1,P1,1,20250101,20250102,20250103,0,100000,100000", "SO2,P1,1,20250101,20250102,20250103,20,2,10"]
+    schema = "file_name string, file_time timestamp_ntz, line_no int, line string"
+    when = dt.datetime(2025, 7, 1)
+    lines = spark.createDataFrame([("sales_details_20250701_1.csv", when, i, t) for i, t in enumerate(texts, 1)], schema)
+    wh = W.Warehouse(spark, job_dir(spark, "wh-oversized"))
+    W.load_sales(spark, wh, D.ingest_sales_drops(lines).limit(0))
+    W.merge_sales_corrections(spark, wh, lines)
+    assert as_multiset(wh.read("silver", "crm_sales_details").select("sls_ord_num", "sls_sales").collect()) == [("SO1", None), ("SO2", 20)]
+
+    lines.write.parquet(f"{tmp_path}/landing")
+    start_drop_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/store", f"{tmp_path}/checkpoint").awaitTermination()
+    store = DropStore(spark, f"{tmp_path}/store")
+    assert store.read("bronze_sales_drops").count() == 2
+    assert [tuple(r) for r in daily_sales(store).collect()] == [(dt.date(2025, 1, 1), 20, 100_002, 2)]
