@@ -1,8 +1,8 @@
 """Ready-to-run corpus queries: each takes a session and a folder of Parquet tables.
 
 The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``),
-``labels`` (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``)
-and ``embeddings`` (``vec_id, embedding, label``).  Every query works on all
+``labels`` (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``),
+``embeddings`` (``vec_id, embedding, label``) and ``benchmark`` (``item_id, text``).  Every query works on all
 rows and whole texts.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstrata.llm import fingerprints, language, packing, pieces, pseudonyms, quality, reputation, secrets, simhash, topk
+from salesstrata.llm import divergence, fingerprints, language, lexical, packing, pieces, pseudonyms, quality, reputation, secrets, simhash, topk
 from salesstrata.llm.tables import held_out, read_table
 
 URL_RULES = (
@@ -100,3 +100,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.learn(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     scored = quality.classify(docs.select("doc_id", "text", held_out().alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words lie from those of other sources, and which words set it apart."""
+    return divergence.audit(read_table(spark, tables_dir, "documents"))
