@@ -48,12 +48,16 @@ def counted(docs: DataFrame) -> DataFrame:
         occurrences, documents = defaultdict(Counter), defaultdict(Counter)
 
         def gathered() -> pa.RecordBatch:
-            rows = [(*group, term, n, documents[group][term]) for group, terms in occurrences.items() for term, n in terms.items()]
+            groups, sizes = [*occurrences], [*map(len, occurrences.values())]
+            of = pa.array(np.repeat(np.arange(len(groups)), sizes))
+            columns = [
+                *(pa.array(names, pa.string()).take(of) for names in zip(*groups, strict=True)),
+                pa.array([t for terms in occurrences.values() for t in terms], pa.binary()).cast(pa.string()),
+                pa.array([n for terms in occurrences.values() for n in terms.values()], pa.int64()),
+                pa.array([documents[g][t] for g in groups for t in occurrences[g]], pa.int64()),
+            ]
             occurrences.clear()
             documents.clear()
-            kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-            columns[2] = columns[2].cast(pa.string())
             return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in COUNTED.split(", ")])
 
         for batch in batches:
@@ -71,8 +75,11 @@ def counted(docs: DataFrame) -> DataFrame:
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
-    """The smoothed share of ``n`` occurrences, in billionths."""
-    return 1 + F.call_function("div", (n + 1).cast("decimal(20,0)") * WHOLE, F.nullif(total + terms, F.lit(0)).cast("decimal(20,0)"))
+    """The smoothed share of ``n`` occurrences, in billionths; null if there are no terms."""
+    whole = F.nullif(total + terms, F.lit(0))
+    # Only counts of over nine billion need wider numbers than 64 bits.
+    wide = F.call_function("div", (n + 1).cast("decimal(20,0)") * WHOLE, whole.cast("decimal(20,0)"))
+    return 1 + F.when(n < 9_000_000_000, F.call_function("div", (n + 1) * WHOLE, whole)).otherwise(wide)
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -124,28 +131,25 @@ def audit(docs: DataFrame) -> DataFrame:
     of 0; an empty table gives an empty result.  The table of sources is joined
     with itself by language, as the result holds every pair.
     """
-    all_counts = stored(
-        counted(docs).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "term-counts"
+    # Both groupings keep the terms where the first shuffle has brought them.
+    by_source = counted(docs).repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents")
     )
-    kept = stored(
-        all_counts.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"),
-        "kept-terms",
+    by_term = by_source.groupBy("lang", "term").agg(
+        F.collect_list(F.struct("source", "n")).alias("counts"), F.sum("n").alias("lang_n"), F.sum("documents").alias("documents")
     )
-    rows = all_counts.drop("documents").join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = rows.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = all_counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+    by_term = stored(by_term.where((F.col("term") == "") | (F.col("documents") >= LEAST_DOCUMENTS)).drop("documents").withColumn(
+        "term_id", F.monotonically_increasing_id()), "term-counts")
+    entries = by_term.select("lang", "term", "term_id", "lang_n", F.inline("counts"))
+    langs = by_term.where("term != ''").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    sources = entries.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang", "left").na.fill(0, ["terms", "lang_total"])
     sources = stored(
-        sources.na.fill(0, ["total", "terms", "lang_total"])
-        .withColumn("zero", share(F.lit(0), F.col("total"), F.col("terms")))
-        .withColumn("id", F.monotonically_increasing_id()),
-        "sources",
+        sources.withColumn("zero", share(F.lit(0), F.col("total"), F.col("terms"))).withColumn("id", F.monotonically_increasing_id()), "sources"
     )
     few = broadcast_if_small(sources)
     shares = stored(
-        rows.join(few, ["lang", "source"]).select(
-            "lang", "source", "id", "term", "zero", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        entries.where("term != ''").join(few, ["lang", "source"]).select(
+            "lang", "source", "id", "term", "term_id", "zero", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
             share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"),
         ),
         "shares",
@@ -176,7 +180,7 @@ def audit(docs: DataFrame) -> DataFrame:
     )).alias("x")).select("x.*")
     # Terms of both.
     path = F.sort_array(F.collect_list(F.struct("id", "p", "zero"))).alias("path")
-    paths = stored(shares.groupBy("lang", "term").agg(path).groupBy("path").agg(F.count("*").alias("terms")), "paths")
+    paths = stored(shares.groupBy("term_id").agg(path).groupBy("path").agg(F.count("*").alias("terms")), "paths")
     both = paths.repartitionByRange("path").sortWithinPartitions("path").select(
         F.col("path.id").alias("sources"), F.col("path.p").alias("shares"), F.col("path.zero").alias("zeros"), "terms"
     ).mapInPandas(_shared_terms, CORRECTED)
