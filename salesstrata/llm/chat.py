@@ -28,7 +28,7 @@ HEAD = re.compile(r"### ((?:[A-Za-z]|\\[0-9a-f]+;)*): ")
 MARK = re.compile(r"(?<!\\)(\\*+)(### (?:[A-Za-z]|\\[0-9a-f]+;)*+: |</turn>)")
 
 FORMATTED = "conv_id bigint, text string, loss array<struct<start: int, end: int>>"
-RECOVERED = "conv_id bigint, turns array<struct<role: string, text: string>>, learned string"
+RECOVERED = "conv_id bigint, turns array<struct<role: string, text: string>>, learned string, characters bigint"
 
 
 class Turn(NamedTuple):
@@ -111,7 +111,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def recover_conversations(formatted: DataFrame) -> DataFrame:
-    """The turns of formatted conversations, and all text to learn as it was before formatting."""
+    """The turns of formatted conversations, all text to learn as it was before formatting, and the formatted length."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,7 +120,7 @@ def recover_conversations(formatted: DataFrame) -> DataFrame:
                 "".join(unescape(text[s:e]) for s, e in zip(starts, ends, strict=True))
                 for text, starts, ends in zip(batch.text, batch.starts, batch.ends, strict=True)
             ]
-            yield pd.DataFrame({"conv_id": batch.conv_id.astype("Int64"), "turns": turns, "learned": learned})
+            yield pd.DataFrame({"conv_id": batch.conv_id.astype("Int64"), "turns": turns, "learned": learned, "characters": batch.text.map(len)})
 
     spans = [F.col("loss.start").alias("starts"), F.col("loss.end").alias("ends")]
     return text_batches(formatted).select("conv_id", "text", *spans).mapInPandas(read, RECOVERED)

@@ -17,10 +17,12 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,21 +37,31 @@ END_TOKEN = 1
 LARGE_PART = 1 / 8
 GROUPS = (8, 16, 32, 64)
 
-# Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+# Bytes of text that a worker tokenizes together: each different word among them is encoded once.
+TEXT_BYTES = 16_000_000
+# Words encoded by one call of the tokenizer.
+ENCODED_WORDS = 20_000
 
 # A Latin word and the signs after it, which the vocabulary splits at that point.
-PLAIN_WORD = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
 
 
-class WordIds(dict):
-    """Token ids of a text, as bytes of 32-bit numbers, remembered word by word.
+def _runs(data: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted runs of ``data``, which holds runs of these sizes one after another, and the sizes of those."""
+    taken = sizes[wanted]
+    ends = np.cumsum(taken)
+    shift = (np.cumsum(sizes) - sizes)[wanted] - ends + taken
+    return data[np.repeat(shift, taken) + np.arange(taken.sum())], taken
+
+
+class TextIds:
+    """Token ids of many texts at once.
 
     The vocabulary never joins tokens across white space, so that a text's ids
-    are those of its words.  New words of plain Latin letters are encoded many
-    at a time, without normalising them again.
+    are those of its words.  Words of plain Latin letters are encoded without
+    normalising them again, other words one by one.
     """
 
     def __init__(self, vocabulary: str):
@@ -60,52 +72,75 @@ class WordIds(dict):
         suffix = plain["model"]["end_of_word_suffix"]
         self.ends = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith(suffix)]] = True
-        self.letters: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        return ids
-
-    def learn(self, texts: list[str]) -> None:
-        """Remember all words of the texts."""
-        if len(self) + len(self.letters) > CACHED_WORDS:
-            self.clear()
-            self.letters.clear()
-        unknown = {w for t in texts for w in t.split(" ") if w not in self}
-        new = {w: m for w in unknown if (m := PLAIN_WORD.fullmatch(w))}
-        lower = [w for w in {m[1].lower() for m in new.values()} if w not in self.letters]
-        if lower:
-            ids = np.array(self.plain.encode_batch_fast([" ".join(lower)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            data = ids.tobytes()
-            for word, start, end in zip(lower, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                self.letters[word] = data[4 * start : 4 * end]
-        for word, m in new.items():
-            self[word] = self.letters[m[1].lower()] + (self[m[2]] if m[2] else b"")
+
+    def _lower_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of small Latin letters, and how many each has."""
+        lines = [" ".join(words[i : i + ENCODED_WORDS]) for i in range(0, len(words), ENCODED_WORDS)]
+        found = [np.array(self.plain.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32) for line in lines]
+        ids = np.concatenate([np.empty(0, np.uint32), *found])
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+    def _any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each text has."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        parts = pc.extract_regex(coded.dictionary, PLAIN_WORD)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False)
+        lower = pc.utf8_lower(parts.field("letters").filter(parts.is_valid())).dictionary_encode()
+        signs = parts.field("signs").filter(parts.is_valid()).dictionary_encode()
+        tables = [
+            self._lower_words(lower.dictionary.to_pylist()),
+            self._any_words(signs.dictionary.to_pylist()),
+            self._any_words(coded.dictionary.filter(pc.invert(parts.is_valid())).to_pylist()),
+        ]
+        ids, sizes = (np.concatenate(x) for x in zip(*tables, strict=True))
+        # Each different word is two runs of ids: letters and signs, or itself and nothing.
+        sizes = np.append(sizes, 0)
+        halves = np.full((len(plain), 2), len(sizes) - 1)
+        halves[plain, 0] = lower.indices.to_numpy()
+        halves[plain, 1] = len(lower.dictionary) + signs.indices.to_numpy()
+        halves[~plain, 0] = len(lower.dictionary) + len(signs.dictionary) + np.arange((~plain).sum())
+        ids, sizes = _runs(ids, sizes, halves.ravel())
+        ids, sizes = _runs(ids, sizes.reshape(-1, 2).sum(axis=1), coded.indices.to_numpy())
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))]
+        return ids, np.diff(ends)
 
 
 def tokenized(docs: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
     """The pieces of every document, each of at most ``tokens`` tokens, numbered by length within its task."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, part, seen = WordIds(vocabulary), TaskContext.get().partitionId(), Counter()
-        end, width = np.uint32(END_TOKEN).tobytes(), 4 * tokens
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
         for batch in batches:
-            texts = [(t or "").replace("\n", " ") for t in batch.text]
-            rows = []
-            for first in range(0, len(texts), 100):
-                known.learn(texts[first : first + 100])
-                for doc_id, text in zip(batch.doc_id[first : first + 100], texts[first : first + 100], strict=True):
-                    ids = b"".join(map(known.__getitem__, text.split(" "))) + end
-                    for piece, start in enumerate(range(0, len(ids), width)):
-                        some = ids[start : start + width]
-                        length = len(some) // 4
-                        rows.append((doc_id, piece, start // 4, length, zlib.crc32(some), part, seen[length]))
-                        seen[length] += 1
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-            yield out.assign(doc_id=out.doc_id.astype("Int64"))
-
-    return text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(count, PIECES)
+            held.append(batch)
+            size += batch.nbytes
+            if size > TEXT_BYTES:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held).combine_chunks()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, part, seen = TextIds(vocabulary), TaskContext.get().partitionId(), Counter()
+        schema = pa.schema([(c.split()[0], pa.int32() if c.endswith(" int") else pa.int64()) for c in PIECES.split(", ")])
+        for table in together(batches):
+            ids, sizes = ids_of(table["text"].combine_chunks())
+            rows, at = [], 0
+            for doc_id, size in zip(table["doc_id"].to_pylist(), sizes.tolist(), strict=True):
+                own = np.append(ids[at : at + size], np.uint32(END_TOKEN))
+                at += size
+                for piece, start in enumerate(range(0, len(own), tokens)):
+                    some = own[start : start + tokens]
+                    rows.append((doc_id, piece, start, len(some), zlib.crc32(some), part, seen[len(some)]))
+                    seen[len(some)] += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+    return text_batches(docs).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, PIECES)
 
 
 def _fullest(sizes: list[int], left: list[int], room: int) -> Counter:
