@@ -4,13 +4,16 @@ Storage layout under one root folder (a shared location such as the
 cluster's checkpoint folder or a warehouse bucket)::
 
     <root>/<layer>/<table>/load_id=<id>/   one folder per load of a table
+    <root>/_files/                         files of tables that changed in part
     <root>/_commits/                       one row per committed layer load
     <root>/_audit/                         one row per table written
 
 Every load writes its tables to fresh folders and, only when all tables of
 the layer are written, appends one commit row.  Readers take the newest
 committed load, so a failed load never exposes partial data and the previous
-tables stay current; nothing is deleted or overwritten in place.  The four
+tables stay current; nothing is deleted or overwritten in place.  A load that
+changes few rows of a table writes only the files that held them anew and
+shares all others with the version before.  The four
 gold tables share one commit, so the fact's surrogate keys always match the
 dimensions published with it.
 """
@@ -22,6 +25,7 @@ import os
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +56,8 @@ DROP_SCHEMAS = {
     "sales_quarantine": "file_name string, line_no int, line string, reason string",
     "sales_drop_files": "file_name string, file_time timestamp_ntz",
 }
+# Files of each table whose version is not simply one folder.
+FILES_SCHEMA = "path string, load_id string, table_name string"
 BATCH_SCHEMA = (
     "batch_id string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds double, status string"
 )
@@ -79,6 +85,11 @@ def append_rows(df: DataFrame, path: str, schema: str) -> None:
     ).parquet(path)
 
 
+def files_of(stored: DataFrame) -> list[str]:
+    """The paths of the files that a stored table is read from."""
+    return [unquote(path) for path in stored.inputFiles()]
+
+
 class LoadError(RuntimeError):
     """A layer load failed; its tables were not committed."""
 
@@ -93,6 +104,8 @@ class Batch:
     together: bool = False
     # Load id and tables of each layer that this run has written.
     loads: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
+    # Load id of each (layer, table) that this run's results build on.
+    built_on: dict[tuple[str, str], str | None] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -104,6 +117,7 @@ class Warehouse:
         # Metadata tables start empty; ``ignore`` leaves existing ones untouched.
         for name, schema in (("_commits", COMMIT_SCHEMA), ("_audit", AUDIT_SCHEMA), ("_batches", BATCH_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.root}/{name}")
+        spark.createDataFrame([], "path string").write.mode("ignore").parquet(f"{self.root}/_files/load_id=none/table_name=none")
 
     # ---- paths -------------------------------------------------------------
 
@@ -135,6 +149,9 @@ class Warehouse:
         """Publish all layers of a run at once: its commit rows are one file."""
         if not batch.loads:
             return
+        for (layer, table), load_id in batch.built_on.items():
+            if self.current_load(layer, table) != load_id:
+                raise LoadError(f"another load has changed {layer}.{table} meanwhile; run this one again")
         now = _now()
         rows = [(layer, load_id, batch.batch_id, now, tables) for layer, (load_id, tables) in batch.loads.items()]
         append_rows(self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
@@ -157,14 +174,50 @@ class Warehouse:
         load_id = load_id or self.current_load(layer, table)
         if load_id is None:
             raise LoadError(f"no committed {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, table, load_id))
+        files = self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.root}/_files").where(
+            (F.col("load_id") == load_id) & (F.col("table_name") == f"{layer}.{table}")
+        )
+        paths = [r.path for r in files.select("path").collect()]
+        return self.spark.read.parquet(*(paths or [self.table_path(layer, table, load_id)]))
+
+    def share(self, layer: str, table: str, load_id: str, files: list[str]) -> None:
+        """Let the version ``load_id`` of a table consist of ``files``, which earlier loads have written."""
+        self.spark.createDataFrame([(f,) for f in files], "path string").coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/_files/load_id={load_id}/table_name={layer}.{table}"
+        )
+
+    def replace_rows(self, layer: str, table: str, keys: DataFrame, added: DataFrame, load_id: str) -> int:
+        """A new version of a table without the rows that match ``keys`` and with ``added``.
 
-    def read_all(self, layer: str, table: str, batch: Batch | None = None) -> DataFrame:
-        """The rows of all committed loads of a drop table, and of ``batch``'s own load."""
+        ``keys`` holds distinct non-null values of columns of the table, the
+        first of them one by which the table's files are roughly in order, as
+        order numbers are.  Only files with a matching row are written anew;
+        Parquet statistics of that column spare most others from being read.
+        Returns the rows written.
+        """
+        now = self.read(layer, table)
+        names, first = keys.columns, keys.columns[0]
+        low, high = keys.agg(F.min(first), F.max(first)).first()
+        keys = G.broadcast_if_small(keys)
+        in_range = now.where(F.col(first).between(low, high)).select(*names, F.col("_metadata.file_name").alias("__file"))
+        touched = {r[0] for r in in_range.join(keys, names, "left_semi").select("__file").distinct().collect()}
+        kept, changed = [], []
+        for path in files_of(now):
+            (changed if path.rsplit("/", 1)[1] in touched else kept).append(path)
+        rest = self.spark.read.schema(now.schema).parquet(*changed) if changed else self.spark.createDataFrame([], now.schema)
+        rows = rest.join(keys, names, "left_anti").select(*now.columns).unionByName(added.select(*now.columns))
+        written = self.write(layer, table, rows, load_id)
+        self.share(layer, table, load_id, [*kept, self.table_path(layer, table, load_id)])
+        return written
+
+    def read_all(self, layer: str, table: str, batch: Batch | None = None, only: set[str] | None = None) -> DataFrame:
+        """The rows of all committed loads of a drop table, and of ``batch``'s own load; or of the loads in ``only``."""
         published = self.commits().filter((F.col("layer") == layer) & F.array_contains("tables", table))
         loads = {r["load_id"] for r in published.select("load_id").collect()}
         if batch and table in batch.loads.get(layer, ("", []))[1]:
             loads.add(batch.loads[layer][0])
+        if only is not None:
+            loads &= only
         if not loads:
             return self.spark.createDataFrame([], DROP_SCHEMAS[table])
         paths = [self.table_path(layer, table, load_id) for load_id in sorted(loads)]
@@ -198,12 +251,14 @@ class Warehouse:
 def _load_layer(
     wh: Warehouse,
     layer: str,
-    builders: Mapping[str, Callable[[], DataFrame]],
+    builders: Mapping[str, Callable[[], DataFrame | int]],
     batch: Batch,
     load_id: str | None = None,
 ) -> dict[str, int]:
     """Write every table of a layer in order, audit each, commit only if all succeed.
 
+    A builder returns the table's rows, or their number if it has written them itself.
+
     Builders run in order, so a later table may read an earlier one from
     its written folder under the same ``load_id``.  The commit publishes
     exactly these tables; other tables of the layer stay as they are.
@@ -216,7 +271,8 @@ def _load_layer(
         started = _now()
         t0 = time.monotonic()
         try:
-            counts[table] = wh.write(layer, table, build(), load_id)
+            built = build()
+            counts[table] = built if isinstance(built, int) else wh.write(layer, table, built, load_id)
             error = None
         except Exception as exc:
             failure = exc
@@ -264,7 +320,7 @@ def _gold_layer(
     load_id = new_load_id()
 
     def written(name: str) -> DataFrame:
-        return spark.read.parquet(wh.table_path("gold", name, load_id))
+        return wh.read("gold", name, load_id)
 
     builders = {
         "dim_customers": lambda: G.dim_customers(
@@ -440,8 +496,18 @@ def _drop_layer(wh: Warehouse, drop_lines: DataFrame, batch: Batch) -> dict[str,
     return _load_layer(wh, "bronze", builders, batch)
 
 
-def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
-    """Merge the stored drop lines that silver sales do not hold yet.
+@dataclass
+class Merge:
+    """Cleansed lines of drop files that silver sales do not hold yet."""
+
+    files: DataFrame  # file_name, file_time
+    lines: DataFrame
+    merged_before: DataFrame
+    sales_load: str | None  # version of silver sales that they are to be merged into
+
+
+def _open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
+    """What is left to merge, None if nothing is.
 
     The list of merged files counts only while it belongs to the current
     sales table: after a reload of silver all stored files are merged again.
@@ -452,21 +518,70 @@ def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = No
     else:
         merged_files = wh.spark.createDataFrame([], DROP_SCHEMAS["sales_drop_files"])
     files = wh.read_all("bronze", "sales_drop_files", batch)
-    new_files = files.join(merged_files.select("file_name"), "file_name", "left_anti")
-    if new_files.isEmpty():
-        return {}
-    source = D.cleansed_drop_lines(
-        wh.read_all("bronze", "sales_drops", batch).join(
+    new_files = files.select("*", F.regexp_extract("_metadata.file_path", "load_id=([^/]+)", 1).alias("load_id")).join(
+        merged_files.select("file_name"), "file_name", "left_anti"
+    )
+    loads = {r.load_id for r in new_files.select("load_id").distinct().collect()}
+    if not loads:
+        return None
+    new_files = new_files.drop("load_id")
+    lines = D.cleansed_drop_lines(
+        wh.read_all("bronze", "sales_drops", batch, loads).join(
             G.broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi"
         )
     )
-    target = D.with_origin(wh.read("silver", "crm_sales_details", sales_load))
-    merged = D.upsert_sales_corrections(target, source, new_files)
+    return Merge(new_files, lines, merged_files, sales_load)
+
+
+def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
+    """Merge the stored drop lines that silver sales do not hold yet; only files with restated lines are rewritten."""
+    merge = _open_merge(wh, batch)
+    if merge is None:
+        return {}
+    batch.built_on["silver", "crm_sales_details"] = merge.sales_load
+    load_id = new_load_id()
+    nothing = D.with_origin(wh.spark.createDataFrame([], merge.lines.schema))
+    added = D.upsert_sales_corrections(nothing, merge.lines, merge.files).select(*S.SALES_COLUMNS, S.load_stamp(loaded_at))
+    keys = merge.lines.select("sls_ord_num", "sls_prd_key").na.drop().distinct()
     builders = {
-        "crm_sales_details": lambda: merged.select(*S.SALES_COLUMNS, S.load_stamp(loaded_at)),
-        "sales_merged_files": lambda: merged_files.unionByName(new_files),
+        "crm_sales_details": lambda: wh.replace_rows("silver", "crm_sales_details", keys, added, load_id),
+        "sales_merged_files": lambda: merge.merged_before.unionByName(merge.files),
     }
-    return _load_layer(wh, "silver", builders, batch)
+    return _load_layer(wh, "silver", builders, batch, load_id)
+
+
+def _gold_follows_silver(wh: Warehouse) -> bool:
+    """Whether gold was published after the last change of silver."""
+    newest = dict(wh.commits().groupBy("layer").agg(F.max("committed_at")).collect())
+    return "gold" in newest and "silver" in newest and newest["gold"] >= newest["silver"]
+
+
+def _changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, batch: Batch) -> dict[str, int]:
+    """Publish gold after ``lines`` went into silver sales: facts of their orders anew, dimensions as they are."""
+    gold = published_gold(wh)
+    batch.built_on["gold", "fact_sales"] = wh.current_load("gold")
+    load_id = new_load_id()
+    orders = lines.select("sls_ord_num").na.drop().distinct()
+    low, high = orders.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
+    sales = wh.tables("silver", ["crm_sales_details"], batch)["crm_sales_details"].select(*S.SALES_COLUMNS)
+    of_orders = sales.where(F.col("sls_ord_num").between(low, high)).join(G.broadcast_if_small(orders), "sls_ord_num", "left_semi")
+    changed = of_orders.unionByName(lines.where(F.col("sls_ord_num").isNull()).select(*S.SALES_COLUMNS))
+    facts = G.fact_sales(changed, gold.products, gold.customers)
+
+    def shared(name: str) -> int:
+        table = wh.read("gold", name)
+        wh.share("gold", name, load_id, files_of(table))
+        return table.count()
+
+    builders = {
+        "dim_customers": lambda: shared("dim_customers"),
+        "dim_products": lambda: shared("dim_products"),
+        "fact_sales": lambda: wh.replace_rows(
+            "gold", "fact_sales", orders.select(F.col("sls_ord_num").alias("order_number")), facts, load_id
+        ),
+        "report_customers": lambda: R.customer_report(wh.read("gold", "fact_sales", load_id), gold.customers, as_of),
+    }
+    return _load_layer(wh, "gold", builders, batch, load_id)
 
 
 def load_drops(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame) -> DataFrame:
@@ -517,15 +632,21 @@ def daily_update(
     """Bring a published warehouse up to date with new drop files, bronze to gold.
 
     All tables are published by one commit, and files taken in before change
-    nothing.  Returns lines and sales per order month before and after.
+    nothing.  Sales and facts are rewritten only in the files that hold
+    restated orders; if silver was reloaded since gold was published, gold is
+    built anew.  Returns lines and sales per order month before and after.
     """
     before = wh.read("gold", "fact_sales")
 
     def steps(batch: Batch) -> DataFrame:
         _drop_layer(wh, drop_lines, batch)
         after = before
+        merge, in_step = _open_merge(wh, batch), _gold_follows_silver(wh)
         if _merge_layer(wh, batch):
-            _gold_layer(spark, wh, as_of, None, batch)
+            if in_step:
+                _changed_gold_layer(wh, as_of, merge.lines, batch)
+            else:
+                _gold_layer(spark, wh, as_of, None, batch)
             after = wh.tables("gold", ["fact_sales"], batch)["fact_sales"]
         both = _monthly_lines(before, "before").unionByName(_monthly_lines(after, "after"), allowMissingColumns=True)
         measures = ["lines_before", "lines_after", "sales_before", "sales_after"]

@@ -149,3 +149,33 @@ def test_an_oversized_line_stops_no_load(spark, tmp_path):
     store = DropStore(spark, f"{tmp_path}/store")
     assert store.read("bronze_sales_drops").count() == 2
     assert [tuple(r) for r in daily_sales(store).collect()] == [(dt.date(2025, 1, 1), 20, 100_002, 2)]
+
+
+def test_a_correction_rewrites_only_the_files_that_hold_its_order(spark):
+    # Made-up sales: four files of 50 orders each.
+    columns = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
+    rows = [(f"SO{i:04}", "P1", 1, 20250101, 20250102, 20250103, 20, 2, 10) for i in range(200)]
+    wh = W.Warehouse(spark, job_dir(spark, "wh with spaces"))
+    W.load_sales(spark, wh, spark.createDataFrame(rows, columns).repartitionByRange(4, "sls_ord_num"))
+    before = set(wh.read("silver", "crm_sales_details").inputFiles())
+
+    def drop(day, *texts):
+        lines = [(f"sales_details_202507{day:02}_1.csv", dt.datetime(2025, 7, day), i, t) for i, t in enumerate(["header", *texts], 1)]
+        return spark.createDataFrame(lines, "file_name string, file_time timestamp_ntz, line_no int, line string")
+
+    W.merge_sales_corrections(spark, wh, drop(1, "SO0003,P1,1,20250101,,,50,5,10", "SO0900,P1,1,20250701,,,10,1,10", ",P1,1,,,,7,1,7"))
+    once = wh.read("silver", "crm_sales_details")
+    assert len(before & set(once.inputFiles())) == 3
+    assert once.count() == 202 and once.where("sls_ord_num = 'SO0003'").first().sls_sales == 50
+    W.merge_sales_corrections(spark, wh, drop(2, "SO0901,P1,1,20250702,,,10,1,10"))
+    assert set(once.inputFiles()) < set(wh.read("silver", "crm_sales_details").inputFiles())
+    assert wh.read("silver", "crm_sales_details").count() == 203
+
+
+def test_of_two_merges_at_once_one_is_refused(spark, loaded):
+    _, wh = loaded
+    batch = W.Batch(together=True)
+    batch.loads["silver"] = ("x", ["crm_sales_details"])
+    batch.built_on["silver", "crm_sales_details"] = "an earlier load"
+    with pytest.raises(W.LoadError, match="run this one again"):
+        wh.commit_together(batch)
