@@ -22,6 +22,7 @@ from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import returns as B
 from salesstrata.operators import silver as S
+from salesstrata.plans import ledger as L
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
 from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds, read_returns
@@ -506,6 +507,13 @@ def daily_warehouse_update(spark: SparkSession, tables_dir: str, as_of: str = DE
     return W.daily_update(spark, _loaded_warehouse(spark, tables_dir, as_of), read_drop_lines(spark, tables_dir), as_of)
 
 
+def sales_change_ledger(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What each drop file changed in the sales per month and category, and the totals after it."""
+    wh = _loaded_warehouse(spark, tables_dir, as_of)
+    L.take_in(spark, wh, read_drop_lines(spark, tables_dir), as_of)
+    return wh.read("ledger", "sales_changes")
+
+
 def run_quality_checks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Violations per quality check after a warehouse load."""
     return W.run_quality_checks(spark, _loaded_warehouse(spark, tables_dir, as_of), read_feeds(spark, tables_dir), as_of)

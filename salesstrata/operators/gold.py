@@ -204,9 +204,11 @@ FACT_COLUMNS = (
 )
 
 
-def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Sales lines with surrogate keys; unmatched lines keep NULL keys.
 
+    ``extra`` names further columns of ``sales`` to carry along.
+
     Each dimension is broadcast when its checked size allows; otherwise the
     join shuffles and adaptive execution splits hot keys (one product can
     carry a large share of the lines, and all unmatched lines share NULL).
@@ -231,6 +233,7 @@ def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame) -> DataFrame:
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *extra,
     )
 
 

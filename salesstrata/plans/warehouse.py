@@ -140,6 +140,11 @@ class Warehouse:
         row = commits.agg(F.max_by("load_id", "committed_at").alias("load_id")).first()
         return row["load_id"] if row else None
 
+    def same_run(self, *tables: tuple[str, str]) -> bool:
+        """Whether one run has written the current versions of all these (layer, table)."""
+        loads = [self.current_load(*t) for t in tables]
+        return self.commits().where(F.col("load_id").isin(loads)).select("batch_id").distinct().count() == 1
+
     def commit(self, layer: str, load_id: str, batch: Batch, tables: list[str]) -> None:
         row = [(layer, load_id, batch.batch_id, _now(), tables)]
         append_rows(self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1), f"{self.root}/_commits",
@@ -248,7 +253,7 @@ class Warehouse:
                     BATCH_SCHEMA)
 
 
-def _load_layer(
+def load_layer(
     wh: Warehouse,
     layer: str,
     builders: Mapping[str, Callable[[], DataFrame | int]],
@@ -294,7 +299,7 @@ def _load_layer(
 
 def _bronze_layer(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehouse, batch: Batch) -> dict[str, int]:
     builders = {name: (lambda n=name: read_csv_feed(spark, feed_paths[n], n)) for name in FEEDS}
-    return _load_layer(wh, "bronze", builders, batch)
+    return load_layer(wh, "bronze", builders, batch)
 
 
 def _silver_layer(
@@ -306,7 +311,7 @@ def _silver_layer(
 ) -> dict[str, int]:
     bronze = bronze or wh.tables("bronze", FEEDS, batch)
     silver = S.build_silver(dict(bronze), as_of, loaded_at or _now())
-    return _load_layer(wh, "silver", {n: (lambda n=n: silver[n]) for n in S.SILVER_TABLES}, batch)
+    return load_layer(wh, "silver", {n: (lambda n=n: silver[n]) for n in S.SILVER_TABLES}, batch)
 
 
 def _gold_layer(
@@ -334,10 +339,10 @@ def _gold_layer(
             written("fact_sales"), written("dim_customers"), as_of
         ),
     }
-    return _load_layer(wh, "gold", builders, batch, load_id)
+    return load_layer(wh, "gold", builders, batch, load_id)
 
 
-def _run_batch(wh: Warehouse, steps: Callable[[Batch], DataFrame], together: bool = False) -> DataFrame:
+def run_batch(wh: Warehouse, steps: Callable[[Batch], DataFrame], together: bool = False) -> DataFrame:
     batch = Batch(together=together)
     try:
         result = steps(batch)
@@ -365,7 +370,7 @@ def load_bronze(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehous
     def steps(batch: Batch) -> DataFrame:
         counts = _bronze_layer(spark, feed_paths, wh, batch)
         return _counts_frame(spark, list(counts.items()), False)
-    return _run_batch(wh, steps)
+    return run_batch(wh, steps)
 
 
 def load_silver(
@@ -383,7 +388,7 @@ def load_silver(
     def steps(batch: Batch) -> DataFrame:
         counts = _silver_layer(wh, as_of, bronze, batch, loaded_at)
         return _counts_frame(spark, list(counts.items()), False)
-    return _run_batch(wh, steps)
+    return run_batch(wh, steps)
 
 
 def publish_gold(
@@ -401,7 +406,7 @@ def publish_gold(
     def steps(batch: Batch) -> DataFrame:
         counts = _gold_layer(spark, wh, as_of, silver, batch)
         return _counts_frame(spark, list(counts.items()), False)
-    return _run_batch(wh, steps)
+    return run_batch(wh, steps)
 
 
 def warehouse_refresh(
@@ -422,7 +427,7 @@ def warehouse_refresh(
         rows += [("silver", t, n) for t, n in _silver_layer(wh, as_of, None, batch).items()]
         rows += [("gold", t, n) for t, n in _gold_layer(spark, wh, as_of, None, batch).items()]
         return _counts_frame(spark, rows, True)
-    return _run_batch(wh, steps, together=True)
+    return run_batch(wh, steps, together=True)
 
 
 def load_audit(wh: Warehouse, batch_id: str | None = None) -> DataFrame:
@@ -481,7 +486,7 @@ def published_gold(wh: Warehouse) -> G.Gold:
 # ---- daily drops -----------------------------------------------------------
 
 
-def _drop_layer(wh: Warehouse, drop_lines: DataFrame, batch: Batch) -> dict[str, int]:
+def load_drop_tables(wh: Warehouse, drop_lines: DataFrame, batch: Batch) -> dict[str, int]:
     """Append the files not taken in before to the bronze drop tables."""
     known = wh.read_all("bronze", "sales_drop_files", batch)
     new_files = D.first_deliveries(drop_lines).join(known.select("file_name"), "file_name", "left_anti")
@@ -493,7 +498,7 @@ def _drop_layer(wh: Warehouse, drop_lines: DataFrame, batch: Batch) -> dict[str,
         "sales_quarantine": lambda: D.quarantine_sales_lines(lines),
         "sales_drop_files": lambda: new_files,
     }
-    return _load_layer(wh, "bronze", builders, batch)
+    return load_layer(wh, "bronze", builders, batch)
 
 
 @dataclass
@@ -506,7 +511,7 @@ class Merge:
     sales_load: str | None  # version of silver sales that they are to be merged into
 
 
-def _open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
+def open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
     """What is left to merge, None if nothing is.
 
     The list of merged files counts only while it belongs to the current
@@ -533,9 +538,9 @@ def _open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
     return Merge(new_files, lines, merged_files, sales_load)
 
 
-def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
+def merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
     """Merge the stored drop lines that silver sales do not hold yet; only files with restated lines are rewritten."""
-    merge = _open_merge(wh, batch)
+    merge = open_merge(wh, batch)
     if merge is None:
         return {}
     batch.built_on["silver", "crm_sales_details"] = merge.sales_load
@@ -547,16 +552,16 @@ def _merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = No
         "crm_sales_details": lambda: wh.replace_rows("silver", "crm_sales_details", keys, added, load_id),
         "sales_merged_files": lambda: merge.merged_before.unionByName(merge.files),
     }
-    return _load_layer(wh, "silver", builders, batch, load_id)
+    return load_layer(wh, "silver", builders, batch, load_id)
 
 
-def _gold_follows_silver(wh: Warehouse) -> bool:
+def gold_follows_silver(wh: Warehouse) -> bool:
     """Whether gold was published after the last change of silver."""
     newest = dict(wh.commits().groupBy("layer").agg(F.max("committed_at")).collect())
     return "gold" in newest and "silver" in newest and newest["gold"] >= newest["silver"]
 
 
-def _changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, batch: Batch) -> dict[str, int]:
+def changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, batch: Batch) -> dict[str, int]:
     """Publish gold after ``lines`` went into silver sales: facts of their orders anew, dimensions as they are."""
     gold = published_gold(wh)
     batch.built_on["gold", "fact_sales"] = wh.current_load("gold")
@@ -581,7 +586,7 @@ def _changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, b
         ),
         "report_customers": lambda: R.customer_report(wh.read("gold", "fact_sales", load_id), gold.customers, as_of),
     }
-    return _load_layer(wh, "gold", builders, batch, load_id)
+    return load_layer(wh, "gold", builders, batch, load_id)
 
 
 def load_drops(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame) -> DataFrame:
@@ -590,13 +595,13 @@ def load_drops(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame) -> Dat
     A file name taken in before is skipped.  Read the tables with
     ``wh.read_all``.  Returns rows written per table, none if no file is new.
     """
-    return _run_batch(wh, lambda batch: _counts_frame(spark, list(_drop_layer(wh, drop_lines, batch).items()), False))
+    return run_batch(wh, lambda batch: _counts_frame(spark, list(load_drop_tables(wh, drop_lines, batch).items()), False))
 
 
 def load_sales(spark: SparkSession, wh: Warehouse, sales: DataFrame) -> DataFrame:
     """Cleanse raw sales lines into the silver sales table; other tables stay."""
     builders = {"crm_sales_details": lambda: S.silver_sales(sales)}
-    return _run_batch(wh, lambda batch: _counts_frame(spark, list(_load_layer(wh, "silver", builders, batch).items()), False))
+    return run_batch(wh, lambda batch: _counts_frame(spark, list(load_layer(wh, "silver", builders, batch).items()), False))
 
 
 def merge_sales_corrections(
@@ -615,9 +620,9 @@ def merge_sales_corrections(
     all corrections back.  Returns rows written per table.
     """
     def steps(batch: Batch) -> DataFrame:
-        counts = _drop_layer(wh, drop_lines, batch) | _merge_layer(wh, batch, loaded_at)
+        counts = load_drop_tables(wh, drop_lines, batch) | merge_layer(wh, batch, loaded_at)
         return _counts_frame(spark, list(counts.items()), False)
-    return _run_batch(wh, steps, together=True)
+    return run_batch(wh, steps, together=True)
 
 
 def _monthly_lines(fact: DataFrame, when: str) -> DataFrame:
@@ -639,12 +644,12 @@ def daily_update(
     before = wh.read("gold", "fact_sales")
 
     def steps(batch: Batch) -> DataFrame:
-        _drop_layer(wh, drop_lines, batch)
+        load_drop_tables(wh, drop_lines, batch)
         after = before
-        merge, in_step = _open_merge(wh, batch), _gold_follows_silver(wh)
-        if _merge_layer(wh, batch):
+        merge, in_step = open_merge(wh, batch), gold_follows_silver(wh)
+        if merge_layer(wh, batch):
             if in_step:
-                _changed_gold_layer(wh, as_of, merge.lines, batch)
+                changed_gold_layer(wh, as_of, merge.lines, batch)
             else:
                 _gold_layer(spark, wh, as_of, None, batch)
             after = wh.tables("gold", ["fact_sales"], batch)["fact_sales"]
@@ -654,7 +659,7 @@ def daily_update(
             *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
         )
 
-    return _run_batch(wh, steps, together=True)
+    return run_batch(wh, steps, together=True)
 
 
 # ---- quality ---------------------------------------------------------------
@@ -692,8 +697,8 @@ def run_quality_checks(
     }
 
     def steps(batch: Batch) -> DataFrame:
-        found = _load_layer(wh, "quality", checks, batch)
+        found = load_layer(wh, "quality", checks, batch)
         rows = [(name, n, n == 0) for name, n in found.items()]
         return spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
 
-    return _run_batch(wh, steps)
+    return run_batch(wh, steps)
