@@ -15,9 +15,11 @@ from salesstrata import DEFAULT_AS_OF
 from salesstrata.operators import analytics as A
 from salesstrata.operators import approx as X
 from salesstrata.operators import cleanse as C
+from salesstrata.operators import cube as U
 from salesstrata.operators import drops as D
 from salesstrata.operators import forecast as FC
 from salesstrata.operators import gold as G
+from salesstrata.operators import links as K
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import returns as B
@@ -107,6 +109,10 @@ def sales_with_product_version(spark: SparkSession, tables_dir: str) -> DataFram
     return G.sales_with_product_version(s["crm_sales_details"], s["crm_prd_info"])
 
 
+def sales_with_customer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.sales_with_customer_version(silver_sales(spark, tables_dir), read_feed(spark, tables_dir, "crm_cust_info"))
+
+
 def products_with_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.products_with_sales(
         read_feed(spark, tables_dir, "crm_prd_info"), read_feed(spark, tables_dir, "crm_sales_details")
@@ -128,6 +134,11 @@ def locations_without_customer(spark: SparkSession, tables_dir: str) -> DataFram
     return G.locations_without_customer(silver_locations(spark, tables_dir), silver_customers(spark, tables_dir))
 
 
+def suggested_customer_links(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    sources = {"location": silver_locations(spark, tables_dir), "demographics": silver_demographics(spark, tables_dir)}
+    return K.suggested_customer_links(sources, silver_customers(spark, tables_dir), max_edits)
+
+
 # ---- analytics -------------------------------------------------------------
 
 
@@ -303,6 +314,11 @@ def monthly_sales_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_sales_by_segment(g.fact, R.customer_report(g.fact, g.customers, DEFAULT_AS_OF), g.customers)
 
 
+def customer_vip_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = gold_tables(spark, tables_dir)
+    return R.customer_vip_date(g.fact, g.customers)
+
+
 def product_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     prod = dim_products(spark, tables_dir)
     return R.product_report(silver_sales(spark, tables_dir), prod, as_of)
@@ -359,6 +375,10 @@ def check_validity_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_validity_order(silver_products(spark, tables_dir))
 
 
+def overlapping_product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.overlapping_product_versions(read_feed(spark, tables_dir, "crm_prd_info"))
+
+
 def check_int_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_int_dates(read_feed(spark, tables_dir, "crm_sales_details"))
 
@@ -525,6 +545,11 @@ def published_gold_overview(spark: SparkSession, tables_dir: str, as_of: str = D
     return A.overview(g.fact, g.products, g.customers)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sales and estimated customers by country, category and month with all subtotals, from stored cells."""
+    return U.sales_cube(W.store_sales_cells(spark, _loaded_warehouse(spark, tables_dir, as_of)))
+
+
 # ---- returns ---------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from salesstrata.operators.cleanse import (
     fill_missing_cost,
     split_product_key,
 )
+from salesstrata.operators.windows import running_by_key
 from salesstrata.session import job_dir
 
 # Largest row count of a table joined by broadcast.  Above it the join
@@ -330,6 +331,27 @@ def sales_with_product_version(
     )
 
 
+def sales_with_customer_version(sales: DataFrame, cust: DataFrame) -> DataFrame:
+    """Each cleansed sales line with the raw customer version in force on its order date.
+
+    Lines and versions are put in one order by customer and day, in which each
+    line takes the latest version before it, so that no customer's lines have
+    to meet in one task.  Lines without a date or customer id, or older than
+    every version, keep NULLs; of versions created on one day one whole row counts.
+    """
+    version = F.struct("cst_create_date", "cst_lastname", "cst_marital_status", "cst_gndr")
+    columns = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales"]
+    lines, placed = sales.select(*columns), F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()
+    versions = cust.na.drop(subset=["cst_id", "cst_create_date"]).select(
+        F.col("cst_id").cast("bigint").alias("sls_cust_id"), F.col("cst_create_date").cast("date").alias("sls_order_dt"),
+        version.alias("version"), F.lit(True).alias("is_version"),
+    )
+    both = lines.where(placed).unionByName(versions, allowMissingColumns=True)
+    dated = running_by_key(both, "sls_cust_id", "sls_order_dt", "version", "in_force", F.max, F.greatest)
+    found = dated.where("is_version is null").select(*columns, "in_force.*")
+    return found.unionByName(lines.where(~placed), allowMissingColumns=True)
+
+
 class Gold:
     """The published star schema: both dimensions and the fact built against them."""
 

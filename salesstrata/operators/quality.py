@@ -9,12 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstrata import DEFAULT_AS_OF
 from salesstrata.functions.expressions import match_key
-from salesstrata.operators.cleanse import as_date, repaired_price, repaired_sales
+from salesstrata.operators.cleanse import as_date, repaired_price, repaired_sales, split_product_key
 
 # Plausible range of raw integer sales dates, inclusive.
 INT_DATE_MIN = 19000101
@@ -213,3 +213,29 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 1000) -> DataFrame:
     """Up to ``n`` rows of a table, unchanged, for a quick look."""
     return df.limit(n)
+
+
+def overlapping_product_versions(prod: DataFrame) -> DataFrame:
+    """Raw product versions that are valid on a day of another version of the product, with the number of those.
+
+    A version overlaps all that start by its last day, except those that end
+    before its first.  Both numbers are running totals over the days on
+    which versions of the product start or end, a row for each at most.
+    """
+    first, last = F.col("prd_start_dt").cast("date"), F.coalesce(F.col("prd_end_dt").cast("date"), as_date("9999-12-31"))
+    number = match_key(split_product_key("prd_key")[1])
+    versions = prod.where(F.col("prd_start_dt").isNotNull() & (F.length("prd_key") >= 7)).distinct()
+    versions = versions.select("*", number.alias("__number"), first.alias("__first"), last.alias("__last")).where("__first <= __last")
+    days = versions.select("__number", F.inline(F.array(
+        F.struct(F.col("__first").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("__last").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    ))).groupBy("__number", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    by_day = Window.partitionBy("__number").orderBy("day")
+    begun = F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    over = F.coalesce(F.sum("ends").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = days.select("__number", "day", begun.alias("begun"), over.alias("over"))
+    counted = versions.join(days.select("__number", F.col("day").alias("__last"), "begun"), ["__number", "__last"]).join(
+        days.select("__number", F.col("day").alias("__first"), "over"), ["__number", "__first"]
+    )
+    others = (F.col("begun") - F.col("over") - 1).cast("bigint").alias("overlaps")
+    return counted.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", others).where("overlaps > 0")

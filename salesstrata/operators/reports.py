@@ -313,3 +313,24 @@ def order_basket_sizes(sales: DataFrame) -> DataFrame:
         .agg(F.count_distinct(match_key("sls_prd_key")).alias("basket_size"))
     )
     return per_order.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def customer_vip_date(fact: DataFrame, cust: DataFrame) -> DataFrame:
+    """The first order date on which each customer meets the VIP rule, and the spending up to then.
+
+    Sales are summed per customer and day first, so the running total of a
+    customer covers a row per calendar day at most, however many lines there are.
+    """
+    days = fact.na.drop(subset=["customer_key", "order_date"]).groupBy("customer_key", "order_date").agg(
+        F.sum(F.coalesce("sales_amount", F.lit(0))).alias("day_sales")
+    )
+    so_far = Window.partitionBy("customer_key").orderBy("order_date")
+    running = days.select(
+        "customer_key", "order_date", F.sum("day_sales").over(so_far).alias("spending"), F.min("order_date").over(so_far).alias("first")
+    )
+    vip = spending_segment(month_diff("first", "order_date"), F.col("spending")) == "VIP"
+    firsts = running.where(vip).groupBy("customer_key").agg(
+        F.min("order_date").alias("vip_date"), F.min_by("spending", "order_date").cast("bigint").alias("spending")
+    )
+    ids = broadcast_if_small(cust.select("customer_key", "customer_id"), sized_by=cust)
+    return firsts.join(ids, "customer_key", "left").select("customer_key", "customer_id", "vip_date", "spending")

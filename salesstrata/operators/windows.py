@@ -10,7 +10,7 @@ first value across partition boundaries through a table of one row per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,3 +68,34 @@ def lead_by_key(
     )
     nxt = F.when(F.col("__next").isNotNull(), F.col("__next.v")).otherwise(F.col("__carry.v"))
     return joined.select(*[F.col(c) for c in df.columns], nxt.alias(out))
+
+
+def running_by_key(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str,
+    total: Callable[[str], Column],
+    together: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add ``out``: ``total`` of ``value`` over the key's rows up to and including each row's ``order``.
+
+    ``total`` is an aggregate such as ``F.max`` or ``F.sum`` and ``together``
+    puts two of its results together, either of them possibly NULL.  Rows tied
+    on ``order`` share their result.  As in ``lead_by_key`` a key may span many
+    range partitions, each of which gets the total of those before it.  Only
+    the first key of a partition has such a total, so these are as few as
+    the partitions and are joined by broadcast.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, f"running-{out}")
+    df.repartitionByRange(key, order).withColumn("__pid", F.spark_partition_id()).write.mode("errorifexists").parquet(path)
+    laid = spark.read.parquet(path)
+    local = laid.withColumn("__local", total(value).over(Window.partitionBy("__pid", key).orderBy(order)))
+    before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = laid.groupBy("__pid", key).agg(total(value).alias("__part"))
+    carried = parts.select(F.col("__pid").alias("__cpid"), F.col(key).alias("__ckey"), total("__part").over(before).alias("__carry"))
+    same = (F.col("__pid") == F.col("__cpid")) & F.col(key).eqNullSafe(F.col("__ckey"))
+    joined = local.join(F.broadcast(carried.where("__carry is not null")), same, "left")
+    return joined.select(*[F.col(c) for c in df.columns], together(F.col("__carry"), F.col("__local")).alias(out))

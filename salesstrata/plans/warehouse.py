@@ -37,6 +37,7 @@ from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import silver as S
+from salesstrata.operators.cube import sales_cells
 from salesstrata.sources.feeds import FEEDS, read_csv_feed
 
 LAYERS = ("bronze", "silver", "gold")
@@ -483,6 +484,13 @@ def published_gold(wh: Warehouse) -> G.Gold:
     return G.Gold(cust, prod, wh.read("gold", "fact_sales", load_id))
 
 
+def store_sales_cells(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Store the finest cells of the sales cube over the published gold tables, and return them."""
+    g = published_gold(wh)
+    run_batch(wh, lambda batch: load_layer(wh, "cube", {"sales_cells": lambda: sales_cells(g.fact, g.products, g.customers)}, batch))
+    return wh.read("cube", "sales_cells")
+
+
 # ---- daily drops -----------------------------------------------------------
 
 

@@ -117,3 +117,24 @@ def test_filter_by_key_returns_every_version(spark, data_dir):
     cust = read_feed(spark, tables, "crm_cust_info")
     key = got.first()["cst_id"]
     assert got.count() == cust.filter(F.col("cst_id") == key).count() > 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sales_cube_equals_grouping_the_lines(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    g = jobs.gold_tables(spark, tables)
+    lines = g.fact.join(g.products.select("product_key", "category"), "product_key", "left").join(
+        g.customers.select("customer_key", "country"), "customer_key", "left"
+    ).withColumn("month", F.trunc("order_date", "month"))
+    exact = {
+        tuple(r)[:6]: tuple(r)[6:]
+        for r in lines.cube("country", "category", "month").agg(
+            *[F.grouping(c) == 1 for c in ("country", "category", "month")],
+            F.count("*"), F.sum(F.coalesce("sales_amount", F.lit(0))), F.count_distinct("customer_key"),
+        ).collect()
+    }
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in jobs.sales_cube(spark, tables).collect()}
+    assert found.keys() == exact.keys()
+    for cell, (count, sales, customers) in exact.items():
+        assert found[cell][:2] == (count, sales)
+        assert abs(found[cell][2] - customers) <= 0.05 * customers

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
-from salesstrata.operators.windows import lead_by_key
+from pyspark.sql import functions as F
+
+from salesstrata.operators.windows import lead_by_key, running_by_key
 
 
 def _brute(rows):
@@ -37,3 +39,17 @@ def test_lead_by_key_matches_brute_force_with_a_hot_key(spark, partitions):
     df = spark.createDataFrame(rows, "key string, start int, id int")
     got = {r["id"]: r["nxt"] for r in lead_by_key(df, "key", ["start", "id"], "start", "nxt", partitions).collect()}
     assert got == _brute(rows)
+
+
+def test_running_totals_of_a_key_that_spans_many_partitions(spark):
+    rows = [("hot", i % 97, i % 11) for i in range(900)] + [("cold", 3, 5), (None, 2, 7), (None, 2, 1), (None, 4, None)]
+    df = spark.createDataFrame(rows, "k string, at int, v int").repartition(5)
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        total = running_by_key(df, "k", "at", "v", "t", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+        found = sorted(map(tuple, total.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    expected = [(k, at, v, sum(w or 0 for l, b, w in rows if l == k and b <= at)) for k, at, v in rows]
+    assert found == sorted(expected, key=str)
