@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesstrata.llm.tables import stored
+
 ALLOW, BLOCK = "allow", "block"
 
 # A host is blocked if its share of good pages lies below LEAST_GOOD with a
@@ -95,8 +97,9 @@ def reputations(pages: DataFrame, good: Column, suffixes: Collection[str]) -> Da
     ``upper`` the upper end of what the outcomes allow.  Without any outcome
     all hosts are expected to be good.
     """
-    level = pages.groupBy("host").agg(F.count(good).alias("n"), F.count_if(good).alias("x")).withColumns(_parents(suffixes))
-    tables = {"host": level}
+    hosts = pages.groupBy("host").agg(F.count(good).alias("n"), F.count_if(good).alias("x")).withColumns(_parents(suffixes))
+    # A row for each host, from which all levels are counted without reading the pages again.
+    tables = {"host": stored(hosts, "hosts")}
     for child, parent in (("host", "domain"), ("domain", "suffix")):
         keys = [k for k in LEVELS[: LEVELS.index(parent) + 1]]
         tables[parent] = tables[child].groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("x").alias("x"))

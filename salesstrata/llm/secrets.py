@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
+from string import digits as DIGITS
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesstrata.llm.tables import text_batches
+from salesstrata.llm.tables import stored, text_batches
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -35,13 +37,17 @@ BEFORE, AFTER = 24, 8
 # digit, as the few with one would hardly be among the many words.
 EXAMPLES = 1500
 WORD, NUMBER, SECRET = GROUPS = range(3)
+# Characters that made-up keys are drawn from, with digits twice so that hardly any key has
+# none, and the number of keys that a known secret is replaced with in turn.
+ALPHABETS = tuple(2 * DIGITS + letters for letters in (ascii_letters, ascii_letters, ascii_letters + "-_", ascii_uppercase, ascii_lowercase))
+VARIANTS = 10
 # Candidates that the network reads at once.
 READ_AT_ONCE = 2000
 
 # The network: symbols are ASCII codes, counted from 128 on inside the candidate.
 SYMBOLS, WIDTH, FILTERS, STEPS, RATE = 256, 5, 16, 120, 0.05
 # Share of known secrets that a threshold has to let through.
-RECALL = 0.98
+RECALL = 0.95
 
 FINDINGS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -62,12 +68,17 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
-def symbols(text: str, start: int, end: int) -> np.ndarray:
-    """A candidate and its surroundings as symbols, with room for one filter at either end."""
+def symbols(text: str, start: int, end: int, alone: bool = False) -> np.ndarray:
+    """A candidate and its surroundings as symbols, with room for one filter at either end.
+
+    With ``alone`` the surroundings are blank.
+    """
     first = max(0, start - BEFORE)
     around = text[first : end + AFTER].encode("ascii", "replace")
     codes = np.frombuffer(around, np.uint8).astype(np.int64)
     codes[start - first : end - first] += SYMBOLS // 2
+    if alone:
+        codes[codes < SYMBOLS // 2] = 0
     return np.pad(codes, WIDTH - 1)
 
 
@@ -153,12 +164,47 @@ class CharacterNetwork:
                 setattr(self, name, getattr(self, name) - RATE * slope / np.sqrt(squares[i] + 1e-10))
 
 
+def value_span(text: str, start: int, kind: int, end: int) -> tuple[int, int]:
+    """The credential itself within a finding of the patterns, without the name that it is assigned to."""
+    return (ASSIGNED.match(text, start).start(2), end) if kind == 0 else (start, end)
+
+
 def _apart(spans: list[tuple[int, int]], found: list[tuple[int, int, int]]) -> list[bool]:
-    """For each span whether it overlaps none of the findings."""
-    if not found:
+    """For each span whether it overlaps none of the findings, which are in order."""
+    if not found or not spans:
         return [True] * len(spans)
-    taken = np.array([(s, e) for s, _, e in found], np.int64).reshape(-1, 2)
-    return [not ((taken[:, 0] < end) & (taken[:, 1] > start)).any() for start, end in spans]
+    starts, ends = np.array([f[0] for f in found]), np.maximum.accumulate([f[2] for f in found])
+    first, last = np.array(spans).T
+    before = np.searchsorted(starts, last)
+    return ((before == 0) | (ends[before - 1] <= first)).tolist()
+
+
+def variants(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """The text with a secret as it is, and with made-up keys of other alphabets and lengths in its place.
+
+    The patterns know few kinds of keys; any random mix of characters should look like one.
+    """
+    yield text, start, end
+    random = np.random.default_rng(crc32(text[start:end].encode()))
+    before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+    for i in range(VARIANTS):
+        key = "".join(random.choice([*ALPHABETS[i % len(ALPHABETS)]], random.integers(10, 41)))
+        yield before + key + after, len(before), len(before) + len(key)
+
+
+def in_capitals(codes: np.ndarray) -> np.ndarray:
+    """Symbols of a text as if it were written in capitals."""
+    return codes - 32 * np.isin(codes % (SYMBOLS // 2), np.frombuffer(ascii_lowercase.encode(), np.uint8))
+
+
+def train(examples: list[tuple[int, bytes]]) -> CharacterNetwork:
+    """A network trained on examples given as (group, symbols), in any fixed order."""
+    rows = [(int(group == SECRET), np.frombuffer(x, np.uint8).astype(np.int64)) for group, x in examples]
+    # Few words come in capitals, yet all may.
+    rows = [r for row, (group, _) in zip(rows, examples, strict=True) for r in ([row, (0, in_capitals(row[1]))] if group == WORD else [row])]
+    network = CharacterNetwork()
+    network.fit([codes for _, codes in rows], np.array([label for label, _ in rows]))
+    return network
 
 
 class Examples:
@@ -172,7 +218,8 @@ class Examples:
         mark = crc32(text[max(0, start - BEFORE) : end + AFTER].encode("ascii", "replace"))
         if mark <= self.limits.get(group, mark):
             kept = self.kept.setdefault(group, set())
-            kept.add((mark, symbols(text, start, end).astype(np.uint8).tobytes()))
+            # Half of the examples are seen without their surroundings, so that the network learns what keys look like.
+            kept.add((mark, symbols(text, start, end, mark % 2 == 1).astype(np.uint8).tobytes()))
             if len(kept) >= 2 * EXAMPLES:
                 self.kept[group] = {*sorted(kept)[:EXAMPLES]}
                 self.limits[group] = max(self.kept[group])[0]
@@ -195,23 +242,27 @@ def learn(docs: DataFrame) -> CharacterNetwork | None:
             for text in batch.text:
                 found = by_patterns(text)
                 other = candidates(text)
-                for start, _, end in found:
-                    some.add(SECRET, text, start, end)
+                for finding in found:
+                    for example in variants(text, *value_span(text, *finding)):
+                        some.add(SECRET, *example)
                 for (start, end), apart in zip(other, _apart(other, found), strict=True):
                     if apart:
                         some.add(NUMBER if DIGIT.search(text, start, end) else WORD, text, start, end)
         yield pd.DataFrame(some.rows(), columns=["group", "mark", "x"])
 
     texts = text_batches(docs).select("text").where("text is not null")
-    found = texts.mapInPandas(examples, "group int, mark bigint, x binary").distinct().persist()
-    rows = [r for group in GROUPS for r in found.where(F.col("group") == group).orderBy("mark", "x").limit(EXAMPLES).collect()]
-    found.unpersist()
-    labels = np.array([int(r.group == SECRET) for r in rows])
-    if len({*labels.tolist()}) < 2:
+    found = stored(texts.mapInPandas(examples, "group int, mark bigint, x binary").distinct(), "secret-examples")
+    # Only as many hash ranges as hold enough examples of a group come to the driver.
+    ranges = found.groupBy("group", F.shiftright("mark", 16).alias("range")).count().orderBy("group", "range").collect()
+    rows = []
+    for group in GROUPS:
+        held = np.cumsum([r["count"] for r in ranges if r.group == group])
+        last = max([r.range for r in ranges if r.group == group][: int(np.searchsorted(held, EXAMPLES)) + 1], default=-1)
+        some = found.where((F.col("group") == group) & (F.shiftright("mark", 16) <= last)).collect()
+        rows += sorted((r.mark, r.group, bytes(r.x)) for r in some)[:EXAMPLES]
+    if not {SECRET} < {group for _, group, _ in rows}:
         return None
-    network = CharacterNetwork()
-    network.fit([np.frombuffer(r.x, np.uint8).astype(np.int64) for r in rows], labels)
-    return network
+    return train([(group, x) for _, group, x in sorted(rows)])
 
 
 def find(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
