@@ -1,10 +1,11 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table serves all languages: every slot has a bit for each language, and an
-n-gram sets its languages' bits in two slots.  Looking up both slots and
-keeping the common bits gives all languages that know the n-gram at once.  A
-text goes to the language that knows most of its n-grams, after taking off
-what each language's filter would claim by chance.
+Every language has a filter of all its n-grams and further ones of those that
+many of its texts hold.  One table serves all filters: every slot has a bit for
+each, and an n-gram sets its filters' bits in two slots.  Looking up both slots
+and keeping the common bits gives all languages that know the n-gram at once,
+and how common it is in each.  A text goes to the language whose filters hold
+most of its n-grams, after taking off what each would claim by chance.
 """
 
 from __future__ import annotations
@@ -13,23 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata.llm.tables import text_batches
 
 GRAM = 4
-SLOT_BITS = 20
-# Bits of a slot, and so the number of languages that one table can hold.
-TABLE_LANGUAGES = 64
+# Shares of a language's texts from which on an n-gram enters each of its filters.
+LEVELS = (0.0, 0.01, 0.1)
+COMMON = 1
+# Slots of a table for each n-gram of its fullest filter, and the most bits of a slot's number.
+ROOM, MOST_SLOT_BITS = 8, 26
+# Bits of a slot, and so the number of filters that one table can hold.
+TABLE_FILTERS = 64
 # Expected number of labelled texts that are read for a language.
 TEXTS_PER_LANGUAGE = 1500
-# The most frequent n-grams of a language that enter its filter.
-GRAMS_PER_LANGUAGE = 20_000
-# An n-gram enters a filter if its share of the language's texts is at least
-# this part of its largest share in any language: quotes and boilerplate of
-# another language stay out.
-LEAST_SHARE = 0.2
 
 UNDETERMINED = "und"
 
@@ -51,46 +50,48 @@ def grams(text: str | None, letters: np.ndarray) -> np.ndarray:
     return (hashes * np.uint32(0x9E3779B1))[is_letter[1 : len(codes) - GRAM + 2]]
 
 
-def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes >> np.uint32(32 - SLOT_BITS), (hashes * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
-
-
 class LanguageFilters:
-    """Bit-sliced filters of the n-grams of several languages."""
+    """Bit-sliced filters of the n-grams of several languages, given with the share of texts that hold each."""
 
-    def __init__(self, known: dict[str, np.ndarray]):
+    def __init__(self, known: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(known)
-        parts = [self.languages[i : i + TABLE_LANGUAGES] for i in range(0, len(self.languages), TABLE_LANGUAGES)]
-        self.tables = []
-        self.by_chance = np.zeros(len(self.languages))
-        for first, part in enumerate(parts):
-            table = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(part)) - 1))
-            for bit, language in enumerate(part):
-                for slots in _slots(known[language]):
+        filters = [known[language][0][known[language][1] >= level] for language in self.languages for level in LEVELS]
+        most = max(map(len, filters), default=0)
+        self.slot_bits = np.uint32(min(MOST_SLOT_BITS, max(10, int(ROOM * most).bit_length())))
+        self.tables, self.by_chance = [], np.zeros(len(filters))
+        for first in range(0, len(filters), TABLE_FILTERS):
+            part = filters[first : first + TABLE_FILTERS]
+            table = np.zeros(1 << int(self.slot_bits), np.min_scalar_type((1 << len(part)) - 1))
+            for bit, hashes in enumerate(part):
+                for slots in self._slots(hashes):
                     table[slots] |= table.dtype.type(1 << bit)
                 filled = (table >> table.dtype.type(bit) & table.dtype.type(1)).mean()
-                self.by_chance[first * TABLE_LANGUAGES + bit] = filled**2
-            self.tables.append(table)
+                self.by_chance[first + bit] = filled**2
+            self.tables.append((table, len(part)))
+
+    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rest = np.uint32(32) - self.slot_bits
+        return hashes >> rest, (hashes * np.uint32(0x85EBCA6B)) >> rest
 
     def shares(self, hashes: np.ndarray) -> np.ndarray:
-        """For each language the share of the n-grams that it knows, corrected for false positives."""
-        first, second = _slots(hashes)
+        """The share of the n-grams that each filter holds, corrected for false positives: a row for each language."""
+        first, second = self._slots(hashes)
         known = []
-        for table in self.tables:
+        for table, filters in self.tables:
             masks = table[first] & table[second]
-            left = len(self.languages) - len(known)
-            known += [np.count_nonzero(masks & masks.dtype.type(1 << bit)) for bit in range(min(left, TABLE_LANGUAGES))]
-        return np.clip((np.array(known) / max(1, len(hashes)) - self.by_chance) / (1 - self.by_chance), 0, 1)
+            known += [np.count_nonzero(masks & masks.dtype.type(1 << bit)) for bit in range(filters)]
+        return np.clip((np.array(known) / max(1, len(hashes)) - self.by_chance) / (1 - self.by_chance), 0, 1).reshape(-1, len(LEVELS))
 
     def identify(self, text: str | None, letters: np.ndarray) -> tuple[str, float, float]:
-        """Language, confidence from 0 to 1, and the share of n-grams that the language knows."""
+        """Language, confidence from 0 to 1, and the share of n-grams that are common in the language."""
         hashes = grams(text, letters)
         if not len(hashes) or not self.languages:
             return UNDETERMINED, 0.0, 0.0
-        shares = self.shares(hashes)
+        held = self.shares(hashes)
+        shares = held.mean(axis=1)
         best = int(shares.argmax())
         total = shares[best] + np.delete(shares, best).max(initial=0)
-        return self.languages[best], float(shares[best] / total) if total else 0.0, float(shares[best])
+        return self.languages[best], float(shares[best] / total) if total else 0.0, float(held[best, COMMON])
 
 
 def learn(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageFilters:
@@ -116,22 +117,19 @@ def learn(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageFilte
                 found, times = np.unique(np.concatenate([np.unique(grams(t, letters)) for t in some.text]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": found.astype(np.int64), "texts": times})
 
-    top = Window.partitionBy("lang").orderBy(F.col("texts").desc(), "gram")
-    best = (
+    known = (
         text_batches(chosen)
         .select("lang", "text")
         .mapInPandas(counted, "lang string, gram bigint, texts bigint")
         .groupBy("lang", "gram")
-        .agg((F.sum("texts") / F.element_at(read, F.col("lang"))).alias("texts"))
-        .withColumn("most", F.max("texts").over(Window.partitionBy("gram")))
-        .where(F.col("texts") >= LEAST_SHARE * F.col("most"))
-        .withColumn("rank", F.row_number().over(top))
-        .where(F.col("rank") <= GRAMS_PER_LANGUAGE)
+        .agg((F.sum("texts") / F.element_at(read, F.col("lang"))).cast("float").alias("share"))
         .groupBy("lang")
-        .agg(F.collect_list("gram").alias("grams"))
+        .agg(F.collect_list(F.struct("gram", "share")).alias("grams"))
+        .select("lang", "grams.gram", "grams.share")
     )
-    known = {r.lang: np.array(r.grams, np.int64).astype(np.uint32) for r in best.collect()}
-    return LanguageFilters({lang: known.get(lang, np.empty(0, np.uint32)) for lang in counts})
+    none = np.empty(0, np.uint32), np.empty(0)
+    found = {r.lang: (np.array(r.gram, np.int64).astype(np.uint32), np.array(r.share)) for r in known.collect()}
+    return LanguageFilters({lang: found.get(lang, none) for lang in counts})
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -139,7 +137,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     ``lang_pred`` is a learned language, or ``und`` for a text that is null or
     has no letter; ``score`` (0 to 1) compares the language with the next best
-    one, and ``known`` is the share of the text's n-grams that it knows.
+    one, and ``known`` is the share of the text's n-grams that are common in it.
+    Repeated rows get equal results, very long texts are read whole, and an
+    empty table gives an empty result.
     Columns of these names are replaced; only ``text`` is read.
     """
     letters = letter_table()
