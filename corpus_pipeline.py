@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from salesstrata.llm import language, packing, quality, secrets, simhash
 from salesstrata.llm.tables import held_out, read_table, stored
 
-# A text in a known language has most of its n-grams in that language's filter.
-LEAST_KNOWN = 0.3
+# Most n-grams of a text in a known language are common in that language.
+LEAST_KNOWN = 0.5
 # Documents go if they are more likely poor than good.
 LEAST_QUALITY = 0.5
 
