@@ -140,6 +140,8 @@ class CharacterNetwork:
         if len({*labels[aside]}) < 2 or len({*labels[~aside]}) < 2:
             return
         self._descend([r for r, a in zip(rows, aside, strict=True) if not a], labels[~aside])
+        # Reading candidates takes a third less time with short numbers.
+        self.filters = self.filters.astype(np.float32)
         logits, known = self.logits([r for r, a in zip(rows, aside, strict=True) if a]), labels[aside]
         for _ in range(200):
             off = self.probability(logits) - known
