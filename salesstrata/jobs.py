@@ -24,6 +24,7 @@ from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import returns as B
 from salesstrata.operators import silver as S
+from salesstrata.plans import catalog as N
 from salesstrata.plans import ledger as L
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
@@ -545,6 +546,13 @@ def published_gold_overview(spark: SparkSession, tables_dir: str, as_of: str = D
     return A.overview(g.fact, g.products, g.customers)
 
 
+def gold_catalog(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Publish gold, give its tables their names in SQL, and list their columns."""
+    wh = _loaded_warehouse(spark, tables_dir, as_of)
+    N.publish_names(wh)
+    return N.gold_catalog(wh)
+
+
 def sales_cube(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Sales and estimated customers by country, category and month with all subtotals, from stored cells."""
     return U.sales_cube(W.store_sales_cells(spark, _loaded_warehouse(spark, tables_dir, as_of)))

@@ -13,6 +13,7 @@ from salesstrata.operators import drops as D
 from salesstrata.operators import forecast
 from salesstrata.operators import gold as G
 from salesstrata.operators import quality as Q
+from salesstrata.plans import catalog as N
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
 from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds
@@ -93,6 +94,10 @@ def test_forecast_is_close_to_the_mean_and_ignores_later_sales(spark, loaded):
 
 def test_daily_update_publishes_once(spark, loaded):
     tables, wh = loaded
+    N.publish_names(wh)
+    by_name = spark.sql("select category, sum(sales_amount) from gold.fact_sales left join gold.dim_products using (product_key) group by 1")
+    assert as_multiset(by_name.collect()) == as_multiset(jobs.revenue_by_category(spark, tables).collect())
+    assert N.gold_catalog(wh).where("trim(description) != ''").count() == 44
     lines = read_drop_lines(spark, tables)
     g = W.published_gold(wh)
     first = W.daily_update(spark, wh, lines).collect()
@@ -101,6 +106,10 @@ def test_daily_update_publishes_once(spark, loaded):
     expected = G.fact_sales(jobs.upsert_sales_corrections(spark, tables), g.products, g.customers)
     assert as_multiset(wh.read("gold", "fact_sales").collect()) == as_multiset(expected.collect())
     assert sum(r.lines_after for r in first) == expected.count()
+    assert spark.table("gold.fact_sales").count() == g.fact.count()
+    N.publish_names(wh)
+    assert spark.table("gold.fact_sales").exceptAll(wh.read("gold", "fact_sales")).isEmpty()
+    assert spark.table("gold.fact_sales").count() == expected.count()
     assert sum(r.lines_before for r in first) == g.fact.count()
     loads = wh.commits().count()
     again = W.daily_update(spark, wh, lines).collect()
