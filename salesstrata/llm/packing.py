@@ -38,7 +38,7 @@ LARGE_PART = 1 / 8
 GROUPS = (8, 16, 32, 64)
 
 # Bytes of text that a worker tokenizes together: each different word among them is encoded once.
-TEXT_BYTES = 16_000_000
+TEXT_BYTES = 8_000_000
 # Words encoded by one call of the tokenizer.
 ENCODED_WORDS = 20_000
 
@@ -48,12 +48,11 @@ PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
 
 
-def _runs(data: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The wanted runs of ``data``, which holds runs of these sizes one after another, and the sizes of those."""
+def _runs(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The wanted ones of the runs of ``data`` that have these starts and sizes."""
     taken = sizes[wanted]
-    ends = np.cumsum(taken)
-    shift = (np.cumsum(sizes) - sizes)[wanted] - ends + taken
-    return data[np.repeat(shift, taken) + np.arange(taken.sum())], taken
+    shift = starts[wanted] - np.cumsum(taken) + taken
+    return data[np.repeat(shift, taken) + np.arange(taken.sum())]
 
 
 class TextIds:
@@ -84,8 +83,8 @@ class TextIds:
         found = [e.ids for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each text has."""
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         parts = pc.extract_regex(coded.dictionary, PLAIN_WORD)
@@ -104,10 +103,14 @@ class TextIds:
         halves[plain, 0] = lower.indices.to_numpy()
         halves[plain, 1] = len(lower.dictionary) + signs.indices.to_numpy()
         halves[~plain, 0] = len(lower.dictionary) + len(signs.dictionary) + np.arange((~plain).sum())
-        ids, sizes = _runs(ids, sizes, halves.ravel())
-        ids, sizes = _runs(ids, sizes.reshape(-1, 2).sum(axis=1), coded.indices.to_numpy())
-        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))]
-        return ids, np.diff(ends)
+        halves = halves.ravel()
+        ids = _runs(ids, np.cumsum(sizes) - sizes, sizes, halves)
+        sizes = sizes[halves].reshape(-1, 2).sum(axis=1)
+        starts, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        at = 0
+        for count in pc.list_value_length(words).to_pylist():
+            yield _runs(ids, starts, sizes, codes[at : at + count])
+            at += count
 
 
 def tokenized(docs: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
@@ -128,11 +131,9 @@ def tokenized(docs: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
         ids_of, part, seen = TextIds(vocabulary), TaskContext.get().partitionId(), Counter()
         schema = pa.schema([(c.split()[0], pa.int32() if c.endswith(" int") else pa.int64()) for c in PIECES.split(", ")])
         for table in together(batches):
-            ids, sizes = ids_of(table["text"].combine_chunks())
-            rows, at = [], 0
-            for doc_id, size in zip(table["doc_id"].to_pylist(), sizes.tolist(), strict=True):
-                own = np.append(ids[at : at + size], np.uint32(END_TOKEN))
-                at += size
+            rows = []
+            for doc_id, ids in zip(table["doc_id"].to_pylist(), ids_of(table["text"].combine_chunks()), strict=True):
+                own = np.append(ids, np.uint32(END_TOKEN))
                 for piece, start in enumerate(range(0, len(own), tokens)):
                     some = own[start : start + tokens]
                     rows.append((doc_id, piece, start, len(some), zlib.crc32(some), part, seen[len(some)]))
