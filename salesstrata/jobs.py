@@ -16,6 +16,7 @@ from salesstrata.operators import analytics as A
 from salesstrata.operators import approx as X
 from salesstrata.operators import cleanse as C
 from salesstrata.operators import cube as U
+from salesstrata.operators import dependencies as E
 from salesstrata.operators import drops as D
 from salesstrata.operators import forecast as FC
 from salesstrata.operators import gold as G
@@ -25,6 +26,7 @@ from salesstrata.operators import reports as R
 from salesstrata.operators import returns as B
 from salesstrata.operators import silver as S
 from salesstrata.plans import catalog as N
+from salesstrata.plans import drift as T
 from salesstrata.plans import ledger as L
 from salesstrata.plans import warehouse as W
 from salesstrata.session import job_dir
@@ -420,6 +422,12 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.column_profile(read_feeds(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str, max_percent: int = 1) -> DataFrame:
+    """Which columns of each feed determine others; rows that break a rule are kept in the shared folder."""
+    feeds = {**read_feeds(spark, tables_dir), "crm_sales_returns": read_returns(spark, tables_dir)}
+    return E.column_dependencies(feeds, job_dir(spark, "rule-breaks"), max_percent)
+
+
 def filter_by_key(spark: SparkSession, tables_dir: str, customer_id: int | None = None) -> DataFrame:
     """Every raw version of one customer; by default the id with the most versions."""
     cust = read_feed(spark, tables_dir, "crm_cust_info")
@@ -493,6 +501,11 @@ def late_line_share(spark: SparkSession, tables_dir: str, max_days: int = 7) ->
     return D.late_line_share(D.ingest_sales_drops(read_drop_lines(spark, tables_dir)), max_days)
 
 
+def feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each drop file's amounts, quantities and prices lie from those of earlier files."""
+    return T.take_in(spark, W.Warehouse(spark, job_dir(spark, "warehouse")), read_drop_lines(spark, tables_dir))
+
+
 def upsert_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the drop files into the stored silver sales table and return it."""
     wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
