@@ -40,6 +40,8 @@ BRONZE = "bronze_sales_drops"
 QUARANTINE = "quarantine"
 TAKEN = "taken_files"
 DAILY = "daily_sales_increments"
+RUNS = "purchase_runs"
+COVERED = "batches_in_runs"
 
 SCHEMAS = {
     BRONZE: (
@@ -50,6 +52,11 @@ SCHEMAS = {
     QUARANTINE: "file_name string, line_no int, line string, reason string",
     TAKEN: "file_name string, file_time timestamp_ntz",
     DAILY: "order_date date, total_sales bigint, total_quantity bigint, line_count bigint",
+    RUNS: (
+        "customer_id bigint, first_order_date date, last_order_date date, total_orders bigint, "
+        "line_count bigint, total_sales bigint, gap_days int, report int"
+    ),
+    COVERED: "batch string, gap_days int, report int",
 }
 COMMITS_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp_ntz"
 
@@ -81,11 +88,13 @@ class DropStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMITS_SCHEMA).parquet(self._path("_commits"))
 
-    def read(self, table: str) -> DataFrame:
-        """Rows of committed attempts only."""
+    def read(self, table: str, only: list[str] | None = None) -> DataFrame:
+        """Rows of committed attempts, or of those in ``only``."""
         schema = SCHEMAS[table]
         df = self.spark.read.schema(f"{schema}, attempt string").parquet(self._path(table))
         done = self.commits().select("attempt")
+        if only is not None:
+            df = df.where(F.col("attempt").isin(only))
         return df.join(done, "attempt", "left_semi").drop("attempt")
 
     def write(self, table: str, df: DataFrame, attempt: str) -> None:
