@@ -20,6 +20,7 @@ from salesstrata.operators import dependencies as E
 from salesstrata.operators import drops as D
 from salesstrata.operators import forecast as FC
 from salesstrata.operators import gold as G
+from salesstrata.operators import likelihood as H
 from salesstrata.operators import links as K
 from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
@@ -571,6 +572,11 @@ def sales_cube(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
     return U.sales_cube(W.store_sales_cells(spark, _loaded_warehouse(spark, tables_dir, as_of)))
 
 
+def customer_order_likelihood(spark: SparkSession, tables_dir: str, start: str = "2025-07-01") -> DataFrame:
+    """How likely each customer is to order in the half-year from ``start`` on, tested on the one before."""
+    return H.customer_order_likelihood(silver_sales(spark, tables_dir), start)
+
+
 # ---- returns ---------------------------------------------------------------
 
 
