@@ -30,6 +30,7 @@ from salesstrata.plans import catalog as N
 from salesstrata.plans import drift as T
 from salesstrata.plans import ledger as L
 from salesstrata.plans import warehouse as W
+from salesstrata.plans import withdrawal as V
 from salesstrata.session import job_dir
 from salesstrata.sources.feeds import read_drop_lines, read_feed, read_feeds, read_returns
 
@@ -542,6 +543,18 @@ def daily_warehouse_update(spark: SparkSession, tables_dir: str, as_of: str = DE
     return W.daily_update(spark, _loaded_warehouse(spark, tables_dir, as_of), read_drop_lines(spark, tables_dir), as_of)
 
 
+def withdraw_sales_drop(
+    spark: SparkSession, tables_dir: str, file_name: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Take one drop file (the first by default) back out of an updated warehouse; sales per month before and after."""
+    wh = W.Warehouse(spark, job_dir(spark, "warehouse"))
+    W.store_feeds(wh, read_feeds(spark, tables_dir))
+    W.load_silver(spark, wh, as_of)
+    W.publish_gold(spark, wh, as_of)
+    W.daily_update(spark, wh, read_drop_lines(spark, tables_dir), as_of)
+    return V.withdraw_drop(spark, wh, file_name, as_of)
+
+
 def sales_change_ledger(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """What each drop file changed in the sales per month and category, and the totals after it."""
     wh = _loaded_warehouse(spark, tables_dir, as_of)

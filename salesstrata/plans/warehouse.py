@@ -56,6 +56,8 @@ DROP_SCHEMAS = {
     "sales_drops": ", ".join(f"{name} {kind}" for name, kind in D.DROP_FIELD_TYPES) + ", file_name string, line_no int",
     "sales_quarantine": "file_name string, line_no int, line string, reason string",
     "sales_drop_files": "file_name string, file_time timestamp_ntz",
+    # Loads of drop tables whose rows a later load holds instead.
+    "replaced_loads": "load_id string",
 }
 # Files of each table whose version is not simply one folder.
 FILES_SCHEMA = "path string, load_id string, table_name string"
@@ -218,8 +220,12 @@ class Warehouse:
 
     def read_all(self, layer: str, table: str, batch: Batch | None = None, only: set[str] | None = None) -> DataFrame:
         """The rows of all committed loads of a drop table, and of ``batch``'s own load; or of the loads in ``only``."""
-        published = self.commits().filter((F.col("layer") == layer) & F.array_contains("tables", table))
-        loads = {r["load_id"] for r in published.select("load_id").collect()}
+        published = self.commits().filter(F.col("layer") == layer).select(
+            "load_id", *[F.array_contains("tables", t).alias(t) for t in {table, "replaced_loads"}]
+        ).collect()
+        loads = {r["load_id"] for r in published if r[table]}
+        if table != "replaced_loads" and any(r["replaced_loads"] for r in published):
+            loads -= {r["load_id"] for r in self.read_all(layer, "replaced_loads").collect()}
         if batch and table in batch.loads.get(layer, ("", []))[1]:
             loads.add(batch.loads[layer][0])
         if only is not None:
@@ -315,7 +321,7 @@ def _silver_layer(
     return load_layer(wh, "silver", {n: (lambda n=n: silver[n]) for n in S.SILVER_TABLES}, batch)
 
 
-def _gold_layer(
+def gold_layer(
     spark: SparkSession,
     wh: Warehouse,
     as_of: str | dt.date,
@@ -361,6 +367,11 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], with_layer: bool) -> D
     return spark.createDataFrame(rows, schema)
 
 
+def store_feeds(wh: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Keep feed tables that are already typed as bronze tables; returns rows stored per table."""
+    return run_batch(wh, lambda batch: load_layer(wh, "bronze", {n: (lambda n=n: feeds[n]) for n in feeds}, batch))
+
+
 def load_bronze(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehouse) -> DataFrame:
     """Load the six CSV feeds into bronze under their fixed schemas.
 
@@ -405,7 +416,7 @@ def publish_gold(
     four tables agree on them.  Returns rows written per table.
     """
     def steps(batch: Batch) -> DataFrame:
-        counts = _gold_layer(spark, wh, as_of, silver, batch)
+        counts = gold_layer(spark, wh, as_of, silver, batch)
         return _counts_frame(spark, list(counts.items()), False)
     return run_batch(wh, steps)
 
@@ -426,7 +437,7 @@ def warehouse_refresh(
     def steps(batch: Batch) -> DataFrame:
         rows = [("bronze", t, n) for t, n in _bronze_layer(spark, feed_paths, wh, batch).items()]
         rows += [("silver", t, n) for t, n in _silver_layer(wh, as_of, None, batch).items()]
-        rows += [("gold", t, n) for t, n in _gold_layer(spark, wh, as_of, None, batch).items()]
+        rows += [("gold", t, n) for t, n in gold_layer(spark, wh, as_of, None, batch).items()]
         return _counts_frame(spark, rows, True)
     return run_batch(wh, steps, together=True)
 
@@ -639,6 +650,13 @@ def _monthly_lines(fact: DataFrame, when: str) -> DataFrame:
     )
 
 
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines and sales per order month of two versions of the fact; a month missing in one has 0 there."""
+    both = _monthly_lines(before, "before").unionByName(_monthly_lines(after, "after"), allowMissingColumns=True)
+    measures = ["lines_before", "lines_after", "sales_before", "sales_after"]
+    return both.groupBy("order_month").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+
+
 def daily_update(
     spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -659,13 +677,9 @@ def daily_update(
             if in_step:
                 changed_gold_layer(wh, as_of, merge.lines, batch)
             else:
-                _gold_layer(spark, wh, as_of, None, batch)
+                gold_layer(spark, wh, as_of, None, batch)
             after = wh.tables("gold", ["fact_sales"], batch)["fact_sales"]
-        both = _monthly_lines(before, "before").unionByName(_monthly_lines(after, "after"), allowMissingColumns=True)
-        measures = ["lines_before", "lines_after", "sales_before", "sales_after"]
-        return both.groupBy("order_month").agg(
-            *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
-        )
+        return monthly_changes(before, after)
 
     return run_batch(wh, steps, together=True)
 
