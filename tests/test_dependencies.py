@@ -58,3 +58,16 @@ def test_repeated_rows_count_each_time(spark, data_dir):
     table = read_feeds(spark, f"{data_dir}/odd")["crm_cust_info"]
     rows, rules = E.valid_rules(table)
     assert E.valid_rules(table.union(table)) == (2 * rows, {rule: 2 * n for rule, n in rules.items()})
+
+
+def test_plan_does_not_grow_with_the_rules(spark):
+    """Each task receives the plan, so one expression for each of many rules would cost more than the rows."""
+    names = [f"c{i}" for i in range(20)]
+    cells = spark.range(1).selectExpr("array_repeat(id, 21) AS cells")
+
+    def expressions(rules):
+        plan = E._compared(cells, names, rules, "value_1", "value_2")._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("cells")
+
+    pairs = list(combinations(names, 2))
+    assert expressions(pairs) == expressions(pairs[:2])
