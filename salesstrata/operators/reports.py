@@ -73,6 +73,31 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     ).agg(F.count("customer_key").alias("total_customers"))
 
 
+def _customer_measures(dated: DataFrame) -> DataFrame:
+    """Orders, products, sales and order dates per customer.
+
+    Orders and products are told apart in two narrow steps: two distinct counts
+    in one aggregation would hold each line three times in a task's memory.
+    """
+    orders = dated.groupBy("customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("sales"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    products = dated.select("customer_key", "product_key").distinct()
+    parts = orders.select(
+        "customer_key", F.col("order_number").isNotNull().cast("int").alias("orders"), F.lit(0).alias("products"), "sales", "first", "last"
+    ).unionByName(
+        products.select("customer_key", F.lit(0).alias("orders"), F.col("product_key").isNotNull().cast("int").alias("products")),
+        allowMissingColumns=True,
+    )
+    return parts.groupBy("customer_key").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("sales").cast("bigint").alias("total_sales"),
+        F.sum("products").alias("total_products"),
+        F.min("first").alias("__first"),
+        F.max("last").alias("last_order_date"),
+    )
+
+
 def customer_report(
     fact: DataFrame,
     cust: DataFrame,
@@ -87,17 +112,7 @@ def customer_report(
     birth date (by default the oldest group).
     """
     today = as_date(as_of)
-    per_customer = (
-        fact.filter(F.col("order_date").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").cast("bigint").alias("total_sales"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.min("order_date").alias("__first"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    per_customer = _customer_measures(fact.filter(F.col("order_date").isNotNull()))
     d = broadcast_if_small(
         cust.select(
             F.col("customer_key").alias("__ck"),
