@@ -68,7 +68,9 @@ def take_in(spark: SparkSession, wh: W.Warehouse, drop_lines: DataFrame, as_of:
         merge = W.open_merge(wh, batch)
         if merge is None:
             return
-        signed = signed_lines(sales, merge.lines, merge.files)
+        # Only orders that are in the files, too, can have lines replaced.
+        known = sales.join(G.broadcast_if_small(merge.restated), "sls_ord_num", "left_semi")
+        signed = signed_lines(known, merge.lines, merge.files)
         facts = G.fact_sales(signed, gold.products, gold.customers, extra=("file", "sign"))
         changes = monthly_totals(facts, gold.products, "sign", by=("file",)).where("lines != 0 or sales != 0")
         path = job_dir(spark, "sales-changes")
@@ -95,7 +97,7 @@ def take_in(spark: SparkSession, wh: W.Warehouse, drop_lines: DataFrame, as_of:
         after = before.select(*CELL, "lines", "sales").union(changes.select(*CELL, "lines", "sales"))
         after = after.groupBy(*CELL).agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
         W.load_layer(wh, "ledger", {"sales_changes": appended, "sales_totals": lambda: after}, batch, load_id)
-        W.merge_layer(wh, batch)
-        W.changed_gold_layer(wh, as_of, merge.lines, batch)
+        W.merge_layer(wh, merge, batch)
+        W.changed_gold_layer(wh, as_of, merge.restated, W.merged_orders(wh, merge, batch), batch)
 
     W.run_batch(wh, steps, together=True)

@@ -38,6 +38,7 @@ from salesstrata.operators import quality as Q
 from salesstrata.operators import reports as R
 from salesstrata.operators import silver as S
 from salesstrata.operators.cube import sales_cells
+from salesstrata.session import job_dir
 from salesstrata.sources.feeds import FEEDS, read_csv_feed
 
 LAYERS = ("bronze", "silver", "gold")
@@ -194,26 +195,31 @@ class Warehouse:
             f"{self.root}/_files/load_id={load_id}/table_name={layer}.{table}"
         )
 
-    def replace_rows(self, layer: str, table: str, keys: DataFrame, added: DataFrame, load_id: str) -> int:
+    def replace_rows(
+        self, layer: str, table: str, keys: DataFrame, added: DataFrame, load_id: str, unkeyed: bool = False
+    ) -> int:
         """A new version of a table without the rows that match ``keys`` and with ``added``.
 
         ``keys`` holds distinct non-null values of columns of the table, the
         first of them one by which the table's files are roughly in order, as
         order numbers are.  Only files with a matching row are written anew;
         Parquet statistics of that column spare most others from being read.
+        With ``unkeyed`` all rows without a value in that column go as well.
         Returns the rows written.
         """
         now = self.read(layer, table)
         names, first = keys.columns, keys.columns[0]
         low, high = keys.agg(F.min(first), F.max(first)).first()
         keys = G.broadcast_if_small(keys)
-        in_range = now.where(F.col(first).between(low, high)).select(*names, F.col("_metadata.file_name").alias("__file"))
-        touched = {r[0] for r in in_range.join(keys, names, "left_semi").select("__file").distinct().collect()}
+        goes = F.col(first).isNull() if unkeyed else F.lit(False)
+        in_range = now.where(F.col(first).between(low, high) | goes).select(*names, F.col("_metadata.file_name").alias("__file"))
+        matching = in_range.join(keys, names, "left_semi").unionByName(in_range.where(goes))
+        touched = {r[0] for r in matching.select("__file").distinct().collect()}
         kept, changed = [], []
         for path in files_of(now):
             (changed if path.rsplit("/", 1)[1] in touched else kept).append(path)
         rest = self.spark.read.schema(now.schema).parquet(*changed) if changed else self.spark.createDataFrame([], now.schema)
-        rows = rest.join(keys, names, "left_anti").select(*now.columns).unionByName(added.select(*now.columns))
+        rows = rest.where(~goes).join(keys, names, "left_anti").select(*now.columns).unionByName(added.select(*now.columns))
         written = self.write(layer, table, rows, load_id)
         self.share(layer, table, load_id, [*kept, self.table_path(layer, table, load_id)])
         return written
@@ -528,6 +534,26 @@ class Merge:
     lines: DataFrame
     merged_before: DataFrame
     sales_load: str | None  # version of silver sales that they are to be merged into
+    added: DataFrame  # rows that the lines bring to silver sales: of each order line those of its latest file
+    restated: DataFrame  # order numbers of the lines that silver sales hold already
+
+
+def known_orders(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The order numbers in both tables.
+
+    Drop files mostly bring new orders.  The few known ones are looked up once,
+    by order numbers alone, so that no later step has to shuffle all sales.
+    """
+    orders = lines.select("sls_ord_num").na.drop().distinct()
+    low, high = orders.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
+    return orders.join(sales.where(F.col("sls_ord_num").between(low, high)).select("sls_ord_num").distinct(), "sls_ord_num")
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own, for steps that read it several times."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
@@ -554,19 +580,21 @@ def open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
             G.broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi"
         )
     )
-    return Merge(new_files, lines, merged_files, sales_load)
+    nothing = D.with_origin(wh.spark.createDataFrame([], lines.schema))
+    added = stored_once(D.upsert_sales_corrections(nothing, lines, new_files).select(*S.SALES_COLUMNS), "merge-added")
+    restated = stored_once(known_orders(wh.read("silver", "crm_sales_details", sales_load), added), "merge-restated")
+    return Merge(new_files, lines, merged_files, sales_load, added, restated)
 
 
-def merge_layer(wh: Warehouse, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
-    """Merge the stored drop lines that silver sales do not hold yet; only files with restated lines are rewritten."""
-    merge = open_merge(wh, batch)
+def merge_layer(wh: Warehouse, merge: Merge | None, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:
+    """Merge the drop lines of an opened merge into silver sales; only files with restated lines are rewritten."""
     if merge is None:
         return {}
     batch.built_on["silver", "crm_sales_details"] = merge.sales_load
     load_id = new_load_id()
-    nothing = D.with_origin(wh.spark.createDataFrame([], merge.lines.schema))
-    added = D.upsert_sales_corrections(nothing, merge.lines, merge.files).select(*S.SALES_COLUMNS, S.load_stamp(loaded_at))
-    keys = merge.lines.select("sls_ord_num", "sls_prd_key").na.drop().distinct()
+    added = merge.added.select("*", S.load_stamp(loaded_at))
+    keys = merge.added.join(G.broadcast_if_small(merge.restated), "sls_ord_num", "left_semi")
+    keys = keys.select("sls_ord_num", "sls_prd_key").na.drop().distinct()
     builders = {
         "crm_sales_details": lambda: wh.replace_rows("silver", "crm_sales_details", keys, added, load_id),
         "sales_merged_files": lambda: merge.merged_before.unionByName(merge.files),
@@ -580,17 +608,26 @@ def gold_follows_silver(wh: Warehouse) -> bool:
     return "gold" in newest and "silver" in newest and newest["gold"] >= newest["silver"]
 
 
-def changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, batch: Batch) -> dict[str, int]:
-    """Publish gold after ``lines`` went into silver sales: facts of their orders anew, dimensions as they are."""
+def merged_orders(wh: Warehouse, merge: Merge, batch: Batch) -> DataFrame:
+    """Silver sales lines, after the merge, of all orders in the merged files."""
+    sales = wh.tables("silver", ["crm_sales_details"], batch)["crm_sales_details"].select(*S.SALES_COLUMNS)
+    restated = G.broadcast_if_small(merge.restated)
+    return sales.join(restated, "sls_ord_num", "left_semi").unionByName(merge.added.join(restated, "sls_ord_num", "left_anti"))
+
+
+def changed_gold_layer(
+    wh: Warehouse, as_of: str | dt.date, orders: DataFrame, lines: DataFrame, batch: Batch, unkeyed: bool = False
+) -> dict[str, int]:
+    """Publish gold after a change of silver sales, with the dimensions as they are.
+
+    The facts of ``orders`` (``sls_ord_num``), and with ``unkeyed`` those
+    without an order number, make way for those of the silver sales ``lines``.
+    """
     gold = published_gold(wh)
     batch.built_on["gold", "fact_sales"] = wh.current_load("gold")
     load_id = new_load_id()
-    orders = lines.select("sls_ord_num").na.drop().distinct()
-    low, high = orders.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
-    sales = wh.tables("silver", ["crm_sales_details"], batch)["crm_sales_details"].select(*S.SALES_COLUMNS)
-    of_orders = sales.where(F.col("sls_ord_num").between(low, high)).join(G.broadcast_if_small(orders), "sls_ord_num", "left_semi")
-    changed = of_orders.unionByName(lines.where(F.col("sls_ord_num").isNull()).select(*S.SALES_COLUMNS))
-    facts = G.fact_sales(changed, gold.products, gold.customers)
+    facts = G.fact_sales(lines, gold.products, gold.customers)
+    orders = orders.select(F.col("sls_ord_num").alias("order_number"))
 
     def shared(name: str) -> int:
         table = wh.read("gold", name)
@@ -600,9 +637,7 @@ def changed_gold_layer(wh: Warehouse, as_of: str | dt.date, lines: DataFrame, ba
     builders = {
         "dim_customers": lambda: shared("dim_customers"),
         "dim_products": lambda: shared("dim_products"),
-        "fact_sales": lambda: wh.replace_rows(
-            "gold", "fact_sales", orders.select(F.col("sls_ord_num").alias("order_number")), facts, load_id
-        ),
+        "fact_sales": lambda: wh.replace_rows("gold", "fact_sales", orders, facts, load_id, unkeyed),
         "report_customers": lambda: R.customer_report(wh.read("gold", "fact_sales", load_id), gold.customers, as_of),
     }
     return load_layer(wh, "gold", builders, batch, load_id)
@@ -639,7 +674,8 @@ def merge_sales_corrections(
     all corrections back.  Returns rows written per table.
     """
     def steps(batch: Batch) -> DataFrame:
-        counts = load_drop_tables(wh, drop_lines, batch) | merge_layer(wh, batch, loaded_at)
+        counts = load_drop_tables(wh, drop_lines, batch)
+        counts |= merge_layer(wh, open_merge(wh, batch), batch, loaded_at)
         return _counts_frame(spark, list(counts.items()), False)
     return run_batch(wh, steps, together=True)
 
@@ -673,9 +709,9 @@ def daily_update(
         load_drop_tables(wh, drop_lines, batch)
         after = before
         merge, in_step = open_merge(wh, batch), gold_follows_silver(wh)
-        if merge_layer(wh, batch):
+        if merge_layer(wh, merge, batch):
             if in_step:
-                changed_gold_layer(wh, as_of, merge.lines, batch)
+                changed_gold_layer(wh, as_of, merge.restated, merged_orders(wh, merge, batch), batch)
             else:
                 gold_layer(spark, wh, as_of, None, batch)
             after = wh.tables("gold", ["fact_sales"], batch)["fact_sales"]
