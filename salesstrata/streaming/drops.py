@@ -163,6 +163,7 @@ def start_drop_stream(
     store_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -171,10 +172,15 @@ def start_drop_stream(
     ``available_now`` processes what has arrived and stops (a scheduled
     run); otherwise the stream polls every ``processing_time``.  Restarting
     with the same ``checkpoint`` resumes after the last finished batch.
+    A batch takes at most ``max_files_per_trigger`` files, or files of about
+    ``max_bytes_per_trigger`` bytes; only the latter keeps all cores busy
+    whatever the size of the files.
     """
     reader = spark.readStream.schema(DROP_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     stream = reader.parquet(landing)
     store = DropStore(spark, store_root)
     handler: Callable[[DataFrame, int], None] = lambda df, bid: process_batch(store, df, bid)

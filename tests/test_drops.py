@@ -44,3 +44,17 @@ def test_a_delivery_may_arrive_in_parts(spark):
     assert _numbers(SD.ingested_lines(store)) == [2, 4]
     assert _numbers(SD.quarantined_lines(store)) == [3]
     assert {r.line_count for r in SD.daily_sales(store).collect()} == {1}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Made-up drop lines: six files of one valid line each.
+    rows = [(f"f{i}.csv", dt.datetime(2025, 7, 1), n, "SO1,P1,1,20250101,,,10,1,10") for i in range(6) for n in (1, 2)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    for i in range(6):
+        lines.where(f"file_name = 'f{i}.csv'").coalesce(1).write.parquet(f"{tmp_path}/landing/{i}")
+    SD.start_drop_stream(
+        spark, f"{tmp_path}/landing/*", f"{tmp_path}/store", f"{tmp_path}/checkpoint", max_bytes_per_trigger=1 << 30
+    ).awaitTermination()
+    store = SD.DropStore(spark, f"{tmp_path}/store")
+    assert store.commits().count() == 1
+    assert SD.ingested_lines(store).count() == 6
