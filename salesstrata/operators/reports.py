@@ -73,12 +73,13 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     ).agg(F.count("customer_key").alias("total_customers"))
 
 
-def _customer_measures(dated: DataFrame) -> DataFrame:
-    """Orders, products, sales and order dates per customer.
+def customer_measures(fact: DataFrame) -> DataFrame:
+    """Orders, products, sales, last order date and lifespan per customer with a dated sale.
 
     Orders and products are told apart in two narrow steps: two distinct counts
     in one aggregation would hold each line three times in a task's memory.
     """
+    dated = fact.filter(F.col("order_date").isNotNull())
     orders = dated.groupBy("customer_key", "order_number").agg(
         F.sum("sales_amount").alias("sales"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
     )
@@ -93,7 +94,7 @@ def _customer_measures(dated: DataFrame) -> DataFrame:
         F.sum("orders").alias("total_orders"),
         F.sum("sales").cast("bigint").alias("total_sales"),
         F.sum("products").alias("total_products"),
-        F.min("first").alias("__first"),
+        month_diff(F.min("first"), F.max("last")).alias("lifespan"),
         F.max("last").alias("last_order_date"),
     )
 
@@ -111,8 +112,18 @@ def customer_report(
     default); ``unknown_age_label`` is the age group of customers without a
     birth date (by default the oldest group).
     """
+    return report_of_measures(customer_measures(fact), cust, as_of, name_sep, unknown_age_label)
+
+
+def report_of_measures(
+    per_customer: DataFrame,
+    cust: DataFrame,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    name_sep: str = "",
+    unknown_age_label: str = AGE_GROUP_OTHER,
+) -> DataFrame:
+    """The customer report from the measures of ``customer_measures``."""
     today = as_date(as_of)
-    per_customer = _customer_measures(fact.filter(F.col("order_date").isNotNull()))
     d = broadcast_if_small(
         cust.select(
             F.col("customer_key").alias("__ck"),
@@ -130,7 +141,6 @@ def customer_report(
         else F.concat_ws(name_sep, "first_name", "last_name")
     )
     age = year_diff(F.col("birthdate"), today)
-    lifespan = month_diff("__first", "last_order_date")
     out = rows.select(
         "customer_key",
         "customer_number",
@@ -141,7 +151,7 @@ def customer_report(
         "total_orders",
         "total_sales",
         "total_products",
-        lifespan.alias("lifespan"),
+        "lifespan",
     )
     return out.select(
         "customer_key",

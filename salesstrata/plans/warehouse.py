@@ -175,7 +175,7 @@ class Warehouse:
         """
         obs = Observation(f"{layer}_{table}_{load_id}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(self.table_path(layer, table, load_id))
+        observed.write.mode("errorifexists").option("compression", "zstd").parquet(self.table_path(layer, table, load_id))
         return int(obs.get["rows"])
 
     def read(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
@@ -634,11 +634,26 @@ def changed_gold_layer(
         wh.share("gold", name, load_id, files_of(table))
         return table.count()
 
+    def report() -> DataFrame:
+        fact = wh.read("gold", "fact_sales", load_id)
+        if not G.row_count_at_most(lines, G.BROADCAST_MAX_ROWS):
+            return R.customer_report(fact, gold.customers, as_of)
+        # Few lines: only their customers, before and after, are measured again.
+        replaced = gold.fact.join(G.broadcast_if_small(orders), "order_number", "left_semi")
+        if unkeyed:
+            replaced = replaced.unionByName(gold.fact.where("order_number is null"))
+        buyers = replaced.select("customer_key").union(facts.select("customer_key")).select(F.col("customer_key").alias("buyer")).distinct()
+        buyers = G.broadcast_if_small(stored_once(buyers, "changed-customers"))
+        same = F.col("customer_key").eqNullSafe(F.col("buyer"))
+        measured = R.customer_measures(fact.join(buyers, same, "left_semi"))
+        others = wh.read("gold", "report_customers").join(buyers, same, "left_anti").select(*measured.columns)
+        return R.report_of_measures(others.unionByName(measured), gold.customers, as_of)
+
     builders = {
         "dim_customers": lambda: shared("dim_customers"),
         "dim_products": lambda: shared("dim_products"),
         "fact_sales": lambda: wh.replace_rows("gold", "fact_sales", orders, facts, load_id, unkeyed),
-        "report_customers": lambda: R.customer_report(wh.read("gold", "fact_sales", load_id), gold.customers, as_of),
+        "report_customers": report,
     }
     return load_layer(wh, "gold", builders, batch, load_id)
 

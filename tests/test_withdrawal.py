@@ -7,7 +7,7 @@ import datetime as dt
 from salesstrata.plans import warehouse as W
 from salesstrata.plans import withdrawal as V
 from salesstrata.session import job_dir
-from salesstrata.sources.feeds import read_feeds
+from salesstrata.sources.feeds import FEED_SCHEMAS, read_feeds
 from tests.conftest import as_multiset
 
 FIRST, SECOND = "sales_details_20250701_1.csv", "sales_details_20250702_1.csv"
@@ -60,3 +60,20 @@ def test_withdrawn_files_leave_no_trace_and_stay_out(spark, data_dir):
     assert wh.commits().count() == loads
     V.withdraw_drop(spark, wh, SECOND)
     assert _stored(wh) == without_any
+
+
+def test_a_withdrawal_rewrites_only_the_files_that_hold_its_orders(spark):
+    # Made-up feeds: only sales have lines, in four files of 50 orders each.
+    feeds = {name: spark.createDataFrame([], schema) for name, schema in FEED_SCHEMAS.items()}
+    rows = [(f"SO{i:04}", "P1", 1, 20250101, 20250102, 20250103, 20, 2, 10) for i in range(200)]
+    feeds["crm_sales_details"] = spark.createDataFrame(rows, FEED_SCHEMAS["crm_sales_details"]).repartitionByRange(4, "sls_ord_num")
+    wh = W.Warehouse(spark, job_dir(spark, "wh-withdrawn-files"))
+    W.store_feeds(wh, feeds)
+    W.load_silver(spark, wh)
+    W.publish_gold(spark, wh)
+    at_first = _stored(wh)
+    W.daily_update(spark, wh, _drops(spark, {FIRST: ["SO0003,P1,1,20250101,,,50,5,10", ",P1,1,20250301,,,7,1,7"]}))
+    before = set(wh.read("silver", "crm_sales_details").inputFiles())
+    V.withdraw_drop(spark, wh)
+    assert len(before & set(wh.read("silver", "crm_sales_details").inputFiles())) >= 3
+    assert _stored(wh) == at_first
