@@ -30,6 +30,9 @@ SEGMENT_VIP_SPEND = 5000
 AGE_GROUPS = ((20, "Under 20"), (30, "20-29"), (40, "30-39"), (50, "40-49"))
 AGE_GROUP_OTHER = "50 and above"
 
+# Most sales lines, on average, that one task tells apart by order and product.
+LINES_PER_TASK = 2_000_000
+
 
 def cost_range(cost: Column) -> Column:
     expr = None
@@ -329,14 +332,15 @@ def order_basket_sizes(sales: DataFrame) -> DataFrame:
 
     Products are the non-NULL product numbers of cleansed sales lines,
     compared ignoring case and trailing spaces; lines without an order number
-    are left out.  The distinct count is reduced per (order, product) before
-    the per-order shuffle, so a hot order costs one row per product.
+    are left out.  Nearly every line is an order and product of its own, so the
+    lines are dealt out in parts of bounded size before they are told apart: a
+    task's memory stays the same however large the table is.  A hot order costs
+    one row per product in the per-order count.
     """
-    per_order = (
-        sales.filter(F.col("sls_ord_num").isNotNull())
-        .groupBy("sls_ord_num")
-        .agg(F.count_distinct(match_key("sls_prd_key")).alias("basket_size"))
-    )
+    parts = max(sales.count() // LINES_PER_TASK + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    lines = sales.filter(F.col("sls_ord_num").isNotNull()).select("sls_ord_num", match_key("sls_prd_key").alias("product"))
+    products = lines.repartition(parts, "sls_ord_num", "product").distinct()
+    per_order = products.repartition(parts, "sls_ord_num").groupBy("sls_ord_num").agg(F.count("product").alias("basket_size"))
     return per_order.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
 
 

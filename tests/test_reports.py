@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from salesstrata.operators import reports as R
 from tests.conftest import as_multiset
@@ -27,3 +28,13 @@ def test_basket_sizes_ignore_case_and_trailing_spaces(spark):
     rows = [("A", "p1"), ("A", "P1 "), ("A", "p2"), ("B", None), ("C", "p1"), ("C", None), (None, "p1")]
     sizes = R.order_basket_sizes(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string"))
     assert as_multiset(sizes.collect()) == as_multiset([(2, 1), (0, 1), (1, 1)])
+
+
+def test_basket_sizes_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_PER_TASK", 10)
+    lines = spark.range(120).selectExpr("concat('SO', id div 3) as sls_ord_num", "concat('P', id % 3) as sls_prd_key")
+    sizes = R.order_basket_sizes(lines)
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    # 13 parts, and no lines are gathered in memory before they are dealt out.
+    assert re.search(r"hashpartitioning\(sls_ord_num#\d+, product#\d+, 13\)", plan)
+    assert [tuple(r) for r in sizes.collect()] == [(3, 40)]
