@@ -536,6 +536,7 @@ class Merge:
     sales_load: str | None  # version of silver sales that they are to be merged into
     added: DataFrame  # rows that the lines bring to silver sales: of each order line those of its latest file
     restated: DataFrame  # order numbers of the lines that silver sales hold already
+    contested: DataFrame  # order numbers with an order line in several of the files
 
 
 def known_orders(sales: DataFrame, lines: DataFrame) -> DataFrame:
@@ -544,11 +545,25 @@ def known_orders(sales: DataFrame, lines: DataFrame) -> DataFrame:
     Drop files mostly bring new orders.  The few known ones are looked up once,
     by order numbers alone, so that no later step has to shuffle all sales.
     """
+    low, high = lines.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
     orders = lines.select("sls_ord_num").na.drop().distinct()
-    low, high = orders.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
     return orders.join(sales.where(F.col("sls_ord_num").between(low, high)).select("sls_ord_num").distinct(), "sls_ord_num")
 
 
+def contested_orders(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The orders with an order line (order number and product) that several files hold.
+
+    Only these lines have to be compared between files.  Files are told apart
+    by a number, so that one shuffle of the keys finds them.
+    """
+    numbered = G.broadcast_if_small(files.select("file_name", F.monotonically_increasing_id().alias("file")))
+    keys = ["sls_ord_num", "sls_prd_key"]
+    holders = lines.select("file_name", *keys).na.drop().join(numbered, "file_name").groupBy(*keys).agg(
+        F.min("file").alias("first"), F.max("file").alias("last")
+    )
+    return holders.where("first != last").select("sls_ord_num").distinct()
+
+
 def stored_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a folder of its own, for steps that read it several times."""
     path = job_dir(df.sparkSession, name)
@@ -580,10 +595,14 @@ def open_merge(wh: Warehouse, batch: Batch) -> Merge | None:
             G.broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi"
         )
     )
+    contested = stored_once(contested_orders(lines, new_files), "merge-contested")
+    compared = G.broadcast_if_small(contested)
     nothing = D.with_origin(wh.spark.createDataFrame([], lines.schema))
-    added = stored_once(D.upsert_sales_corrections(nothing, lines, new_files).select(*S.SALES_COLUMNS), "merge-added")
+    latest = D.upsert_sales_corrections(nothing, lines.join(compared, "sls_ord_num", "left_semi"), new_files)
+    added = lines.join(compared, "sls_ord_num", "left_anti").unionByName(latest)
+    added = stored_once(added.select(*S.SALES_COLUMNS), "merge-added")
     restated = stored_once(known_orders(wh.read("silver", "crm_sales_details", sales_load), added), "merge-restated")
-    return Merge(new_files, lines, merged_files, sales_load, added, restated)
+    return Merge(new_files, lines, merged_files, sales_load, added, restated, contested)
 
 
 def merge_layer(wh: Warehouse, merge: Merge | None, batch: Batch, loaded_at: dt.datetime | None = None) -> dict[str, int]:

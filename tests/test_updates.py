@@ -181,6 +181,15 @@ def test_a_correction_rewrites_only_the_files_that_hold_its_order(spark):
     assert wh.read("silver", "crm_sales_details").count() == 203
 
 
+def test_only_orders_in_several_files_are_compared(spark):
+    lines = spark.createDataFrame(
+        [("a", "SO1", "P1"), ("a", "SO1", "P1"), ("a", "SO2", "P1"), ("b", "SO2", "P1"), ("a", "SO3", "P1"), ("b", "SO3", "P2"), ("a", None, "P1"), ("b", None, "P1")],
+        "file_name string, sls_ord_num string, sls_prd_key string",
+    )
+    files = spark.createDataFrame([("a",), ("b",)], "file_name string")
+    assert [r.sls_ord_num for r in W.contested_orders(lines, files).collect()] == ["SO2"]
+
+
 def test_of_two_merges_at_once_one_is_refused(spark, loaded):
     _, wh = loaded
     batch = W.Batch(together=True)
