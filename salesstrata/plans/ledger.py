@@ -24,19 +24,21 @@ CELL = ("order_month", "category")
 KEY = ("sls_ord_num", "sls_prd_key")
 
 
-def signed_lines(sales: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+def signed_lines(sales: DataFrame, lines: DataFrame, files: DataFrame, shared: DataFrame) -> DataFrame:
     """Silver sales lines that files bring (``sign`` 1) or replace (-1), with the file that does so.
 
     ``sales`` are the lines before any of the files, ``lines`` those of the
-    files, ``files`` their arrival.  Lines without a full key replace nothing
+    files, ``files`` their arrival, ``shared`` all orders with lines in several
+    of the files or in ``sales`` too.  Lines without a full key replace nothing
     and are never replaced.  The ``file`` column orders files by arrival.
     """
     lines = lines.join(G.broadcast_if_small(files.select("file_name", F.struct("file_time", "file_name").alias("file"))), "file_name")
-    holders = lines.select(*KEY, "file").na.drop(subset=list(KEY)).distinct()
+    replacing = lines.join(G.broadcast_if_small(shared), "sls_ord_num", "left_semi")
+    holders = replacing.select(*KEY, "file").na.drop(subset=list(KEY)).distinct()
     turns = Window.partitionBy(*KEY).orderBy("file")
     holders = holders.select(*KEY, "file", F.lead("file").over(turns).alias("next"), F.row_number().over(turns).alias("nth"))
     brought = lines.select(*SALES_COLUMNS, "file", F.lit(1).alias("sign"))
-    restated = lines.join(holders.where("next is not null"), [*KEY, "file"]).select(*SALES_COLUMNS, F.col("next").alias("file"), F.lit(-1).alias("sign"))
+    restated = replacing.join(holders.where("next is not null"), [*KEY, "file"]).select(*SALES_COLUMNS, F.col("next").alias("file"), F.lit(-1).alias("sign"))
     replaced = sales.join(holders.where("nth = 1"), list(KEY)).select(*SALES_COLUMNS, "file", F.lit(-1).alias("sign"))
     return brought.union(restated).union(replaced)
 
@@ -70,7 +72,7 @@ def take_in(spark: SparkSession, wh: W.Warehouse, drop_lines: DataFrame, as_of:
             return
         # Only orders that are in the files, too, can have lines replaced.
         known = sales.join(G.broadcast_if_small(merge.restated), "sls_ord_num", "left_semi")
-        signed = signed_lines(known, merge.lines, merge.files)
+        signed = signed_lines(known, merge.lines, merge.files, merge.restated.union(merge.contested).distinct())
         facts = G.fact_sales(signed, gold.products, gold.customers, extra=("file", "sign"))
         changes = monthly_totals(facts, gold.products, "sign", by=("file",)).where("lines != 0 or sales != 0")
         path = job_dir(spark, "sales-changes")
